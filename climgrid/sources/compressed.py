@@ -1,0 +1,101 @@
+"""Scans of compressed grid files: gzip-compressed files and yearly zip archives of monthly files.
+
+Cells are stored as CSV text with a header, one row per stored value (the columns of
+``CELL_SCHEMA``).  Gzip files are not splittable, so Spark reads each one in its own task.
+Zip archives are first listed (only their paths are read, the binary content column is
+pruned), their members are enumerated in tasks from each archive's central directory, and
+every member is then decoded in its own task.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from climgrid.sources.fetch import open_filesystem
+
+CELL_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("var_name", T.StringType()),
+    T.StructField("t_index", T.IntegerType()), T.StructField("time_offset", T.DoubleType()),
+    T.StructField("level_index", T.IntegerType()), T.StructField("level", T.DoubleType()),
+    T.StructField("y", T.IntegerType()), T.StructField("x", T.IntegerType()),
+    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
+    T.StructField("raw", T.DoubleType()),
+])
+SOURCE_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("member", T.StringType())]
+                             + list(CELL_SCHEMA.fields))
+
+
+def read_gzip_grids(spark: SparkSession, pattern: str) -> DataFrame:
+    """Cells of every gzip-compressed CSV grid file matching ``pattern``, one task per file."""
+    df = spark.read.schema(CELL_SCHEMA).option("header", True).option("nanValue", "NaN").csv(pattern)
+    return df.select(F.col("_metadata.file_path").alias("source"), F.lit(None).cast("string").alias("member"),
+                     *CELL_SCHEMA.fieldNames())
+
+
+def _members(batches):
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            fs, p = open_filesystem(path)
+            with fs.open_input_file(p) as fh, zipfile.ZipFile(fh) as zf:
+                out.extend((path, m.filename) for m in zf.infolist() if not m.is_dir())
+        yield pd.DataFrame(out, columns=["source", "member"])
+
+
+def _arrow_type(field: T.StructField):
+    import pyarrow as pa
+
+    return {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
+            T.StringType(): pa.string()}[field.dataType]
+
+
+def _member_cells(batches):
+    """Decode each listed member with Arrow's CSV reader; empty fields are NULL, ``nan`` is NaN."""
+    import pyarrow as pa
+    import pyarrow.csv as pacsv
+
+    types = {f.name: _arrow_type(f) for f in CELL_SCHEMA.fields}
+    options = pacsv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True,
+                                   include_columns=list(types))
+    for batch in batches:
+        for path, member in zip(batch.column("source").to_pylist(), batch.column("member").to_pylist()):
+            fs, p = open_filesystem(path)
+            with fs.open_input_file(p) as fh, zipfile.ZipFile(fh) as zf:
+                text = zf.read(member)
+            table = pacsv.read_csv(io.BytesIO(text), convert_options=options)
+            table = table.add_column(0, "member", pa.array([member] * table.num_rows, pa.string()))
+            table = table.add_column(0, "source", pa.array([path] * table.num_rows, pa.string()))
+            yield from table.to_batches()
+
+
+def read_zip_grids(spark: SparkSession, pattern: str) -> DataFrame:
+    """Cells of every member of the zip archives matching ``pattern``, one task per member."""
+    archives = spark.read.format("binaryFile").load(pattern).select("path")
+    n_archives = max(1, archives.count())
+    members = archives.repartition(n_archives).mapInPandas(_members, "source string, member string")
+    # The member list is small (one row per monthly file); one partition per member.
+    members = members.persist()
+    n_members = max(1, members.count())
+    cells = members.repartition(n_members, "source", "member").mapInArrow(_member_cells, SOURCE_SCHEMA)
+    return cells
+
+
+def read_compressed_grids(spark: SparkSession, gzip_pattern: str | None, zip_pattern: str | None) -> DataFrame:
+    """Cells of gzip files and zip archive members together, with their source and member."""
+    parts = []
+    if gzip_pattern:
+        parts.append(read_gzip_grids(spark, gzip_pattern))
+    if zip_pattern:
+        parts.append(read_zip_grids(spark, zip_pattern))
+    if not parts:
+        raise ValueError("give a gzip pattern, a zip pattern or both")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
