@@ -42,14 +42,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage.  Only when it is unset (local
-    runs and tests) a private temporary folder is created and registered.
+    On a cluster this setting must point at shared storage: executors don't see the driver's
+    local folders.  Only a local session may leave it unset and gets a temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="climgrid-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
