@@ -20,8 +20,14 @@ from climgrid.session import fresh_output_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose ``doc_id`` is in ``dropped``.
+
+    The identifiers are written first: Spark then knows their size when it plans the join,
+    and need not shuffle the texts if they are few.
+    """
+    path = fresh_output_dir(docs.sparkSession, "dropped")
+    dropped.select("doc_id").write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
