@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from climgrid.llm.components import connected_components
 from climgrid.llm.text import bind, window_hashes, words
+from climgrid.llm.word_tokens import slices
 from climgrid.session import fresh_output_dir
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
@@ -47,21 +48,23 @@ def _token_sets(docs: DataFrame, width: int, picks: int) -> DataFrame:
     factors = np.random.default_rng(11).integers(1, 1 << 63, picks, np.uint64) * 2 + 1
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch["grams"].flatten().to_numpy().view(np.uint64)
-            sizes = np.diff(batch["grams"].offsets.to_numpy())
-            starts, filled = np.cumsum(sizes) - sizes, sizes > 0
-            chosen = np.zeros((len(sizes), picks), np.int64)
-            for k, factor in enumerate(factors):
-                if len(flat):
-                    mixed = (flat * factor) ^ (flat * factor >> np.uint64(32))
-                    chosen[filled, k] = np.minimum.reduceat(mixed, starts[filled]).view(np.int64)
-            small = flat.astype(np.uint32)
-            sets = [np.unique(small[a:a + n]).astype("<u4").tobytes() for a, n in zip(starts, sizes)]
-            yield pa.record_batch([
-                batch["doc_id"], pa.array([hashlib.blake2b(s, digest_size=16).digest() if s else None for s in sets], pa.binary()),
-                pa.array(sets, pa.binary()), pa.array(list(chosen), pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "grams", "picks"])
+        for whole in batches:
+            for start, stop in slices(whole["grams"], 1_000_000):
+                batch = whole.slice(start, stop - start)
+                flat = batch["grams"].flatten().to_numpy().view(np.uint64)
+                sizes = np.diff(batch["grams"].offsets.to_numpy())
+                starts, filled = np.cumsum(sizes) - sizes, sizes > 0
+                chosen = np.zeros((len(sizes), picks), np.int64)
+                for k, factor in enumerate(factors):
+                    if len(flat):
+                        mixed = (flat * factor) ^ (flat * factor >> np.uint64(32))
+                        chosen[filled, k] = np.minimum.reduceat(mixed, starts[filled]).view(np.int64)
+                small = flat.astype(np.uint32)
+                sets = [np.unique(small[a:a + n]).astype("<u4").tobytes() for a, n in zip(starts, sizes)]
+                digests = [hashlib.blake2b(s, digest_size=16).digest() if s else None for s in sets]
+                yield pa.record_batch([
+                    batch["doc_id"], pa.array(digests, pa.binary()), pa.array(sets, pa.binary()),
+                    pa.array(list(chosen), pa.list_(pa.int64()))], names=["doc_id", "digest", "grams", "picks"])
 
     return _stored(docs.select("doc_id", shingles(F.coalesce("text", F.lit("")), width).alias("grams")).mapInArrow(
         sample, "doc_id long, digest binary, grams binary, picks array<long>"), "gram-sets")
@@ -86,7 +89,12 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
         done = small if done is None else done.unionByName(small)
         open_rows = sized.where(F.col("size") > SMALL).select(
             "doc_id", "run", F.xxhash64("path", F.get("picks", F.lit(depth))).alias("path"), "picks")
-    return done
+    # similar sets meet again in most runs: of buckets with the same members, the first run's stays
+    done = _stored(done, "leaves")
+    buckets = done.groupBy("path").agg(
+        F.min("run").alias("run"), F.first("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    first = buckets.groupBy("size", "members").agg(F.min_by("path", F.struct("run", "path")).alias("path"))
+    return done.join(first.select("path"), "path", "left_semi")
 
 
 def _compare(members: list[dict], path: int, crossing: bool, similarity: float) -> list[tuple[int, int, int]]:

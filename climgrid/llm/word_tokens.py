@@ -94,12 +94,13 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def slices(texts: pa.Array, max_bytes: int = 8_000_000):
-    """Index ranges of ``texts`` with about ``max_bytes`` each, so that memory doesn't follow the batch size."""
-    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+def slices(values: pa.Array, most: int = 8_000_000):
+    """Index ranges of texts or lists with about ``most`` bytes or elements each, so that memory doesn't follow the batch size."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = np.cumsum(length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while start < len(texts):
+    while start < len(values):
         before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
         yield start, stop
         start = stop
