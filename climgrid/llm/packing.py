@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from climgrid.llm.word_tokens import slices, word_tokenizer
 
 MAX_LENGTH = 2048
-BUFFER_TOKENS = 8_000_000
+BUFFER_TOKENS = 2_000_000
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_length: int
     Documents over ``max_length`` are first cut into full windows; the rest of them and all
     shorter ones go, longest first, each to the fullest window that holds it.  Every task
     packs its rows in buffers of ``buffer_tokens``, so nothing is shuffled and memory stays
-    bounded, while a buffer has thousands of windows to choose from.
+    bounded, while a buffer has about a thousand windows to choose from.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in its document,
     ``doc_tokens``, ``sequence_id``, ``offset`` there, and ``ids`` (little-endian unsigned
@@ -111,7 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_length: int
 def _pack_buffer(held: list, max_length: int, next_id: int) -> tuple[list[pa.RecordBatch], int]:
     """Pieces of the buffered documents in their order, and the next free sequence number."""
     doc_ids = np.concatenate([x[0] for x in held])
-    ids = np.concatenate([x[1] for x in held]).astype("<u4")
+    ids = np.concatenate([x[1] for x in held]).astype("<u4", copy=False)
     sizes = np.concatenate([np.diff(x[2], prepend=0) for x in held])
     counts = -(-sizes // max_length)
     doc = np.repeat(np.arange(len(sizes)), counts)

@@ -29,7 +29,7 @@ class WordTokenizer:
     known words are kept until ``max_words`` of them are held.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
@@ -39,16 +39,12 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
     def _part(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = [t.id for t in self.model.tokenize(spelled)]
-        return ids
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model.tokenize(spelled)] if part else []
 
     def _word(self, word: str) -> list[int]:
         if plain := PLAIN.fullmatch(word):
@@ -94,7 +90,7 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def slices(values: pa.Array, most: int = 8_000_000):
+def slices(values: pa.Array, most: int = 4_000_000):
     """Index ranges of texts or lists with about ``most`` bytes or elements each, so that memory doesn't follow the batch size."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = np.cumsum(length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
