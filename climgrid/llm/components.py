@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.session import fresh_output_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """Writes one round's edges to shared storage, which cuts the lineage and survives lost executors."""
-    path = fresh_output_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from climgrid.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return moved.unionByName(own).distinct()
 
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    down, before = _stored(down), None
-    while True:
+    down, before = stored(down, "components"), None
+    while True:  # written tables cut the lineage of each round
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        down = _stored(towards_least(towards_least(both, True), False))
+        down = stored(towards_least(towards_least(both, True), False), "components")
         state = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 32))).first()
         if state == before:
             break

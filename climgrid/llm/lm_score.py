@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from climgrid.llm.text import ascii_lower, words
 from climgrid.llm.word_tokens import slices
-from climgrid.session import fresh_output_dir
+from climgrid.session import stored
 
 MARK = "▁"  # stands before every word in the vocabulary
 SMOOTHING = 0.1
@@ -129,16 +129,10 @@ def _together(batches: Iterator[pa.RecordBatch], rows: int = WORDS_AT_ONCE) -> I
             held = []
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def word_counts(docs: DataFrame, learn: Column) -> DataFrame:
     """Every distinct word of all texts and ``c``, how often it occurs in the rows where ``learn`` holds."""
     rows = docs.select(learn.cast("int").alias("learn"), F.explode(words(ascii_lower(F.col("text")))).alias("word"))
-    return _stored(rows.groupBy("word").agg(F.sum("learn").alias("c")), "word-counts")
+    return stored(rows.groupBy("word").agg(F.sum("learn").alias("c")), "word-counts")
 
 
 def fit_pieces(counted: DataFrame, lattice: PieceLattice) -> PieceLattice:
@@ -198,7 +192,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str) -> DataFrame:
             yield pa.record_batch([table["word"].combine_chunks(), pc.greater(table["c"], 0).combine_chunks(), base, logs],
                                   names=["word", "known", "base", "score"])
 
-    scored = _stored(counted.mapInArrow(
+    scored = stored(counted.mapInArrow(
         likely, "word string, known boolean, base double, score double"), "word-scores")
     least = float(np.log10(max(n / FREQUENT_WORDS, 1) + SMOOTHING) - whole)
     frequent = scored.where((F.col("base") >= least) & (F.length("word") <= LONG_WORD)).toArrow()

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 from climgrid.llm.components import connected_components
 from climgrid.llm.text import bind, window_hashes, words
 from climgrid.llm.word_tokens import slices
-from climgrid.session import fresh_output_dir
+from climgrid.session import stored
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 DEPTH = 3
 SMALL, BLOCK = 64, 512
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def n_runs(similarity: float, recall: float, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold has met with probability ``recall``, even if each run splits to the end."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** depth))
@@ -66,7 +60,7 @@ def _token_sets(docs: DataFrame, width: int, picks: int) -> DataFrame:
                     batch["doc_id"], pa.array(digests, pa.binary()), pa.array(sets, pa.binary()),
                     pa.array(list(chosen), pa.list_(pa.int64()))], names=["doc_id", "digest", "grams", "picks"])
 
-    return _stored(docs.select("doc_id", shingles(F.coalesce("text", F.lit("")), width).alias("grams")).mapInArrow(
+    return stored(docs.select("doc_id", shingles(F.coalesce("text", F.lit("")), width).alias("grams")).mapInArrow(
         sample, "doc_id long, digest binary, grams binary, picks array<long>"), "gram-sets")
 
 
@@ -83,14 +77,14 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
     done = None
     for depth in range(1, DEPTH + 1):
         sizes = open_rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        sized = _stored(open_rows.join(sizes, "path"), "buckets")
+        sized = stored(open_rows.join(sizes, "path"), "buckets")
         small = sized if depth == DEPTH else sized.where(F.col("size") <= SMALL)
         small = small.select("doc_id", "run", "path", "size")
         done = small if done is None else done.unionByName(small)
         open_rows = sized.where(F.col("size") > SMALL).select(
             "doc_id", "run", F.xxhash64("path", F.get("picks", F.lit(depth))).alias("path"), "picks")
     # similar sets meet again in most runs: of buckets with the same members, the first run's stays
-    done = _stored(done, "leaves")
+    done = stored(done, "leaves")
     buckets = done.groupBy("path").agg(
         F.min("run").alias("run"), F.first("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     first = buckets.groupBy("size", "members").agg(F.min_by("path", F.struct("run", "path")).alias("path"))
@@ -159,7 +153,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
     """
     runs = n_runs(similarity, recall)
     rows = _token_sets(docs, width, runs * DEPTH)
-    groups = _stored(rows.where("digest is not null").groupBy("digest").agg(
+    groups = stored(rows.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     firsts = groups.select(F.col("first").alias("doc_id"), "copies")
     sets = rows.dropDuplicates(["doc_id"]).join(firsts, "doc_id")
@@ -187,7 +181,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
             if found:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["doc_id", "links", "root"])
 
-    links = _stored(buckets.mapInArrow(compare, "doc_id long, links long, root long"), "links")
+    links = stored(buckets.mapInArrow(compare, "doc_id long, links long, root long"), "links")
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     described = (groups.join(linked.withColumnRenamed("doc_id", "first"), "first", "left")
