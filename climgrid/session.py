@@ -31,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.files.maxPartitionBytes", "32m")  # small tables still reach all cores
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -63,10 +64,11 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (to the shared checkpoint folder) and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to the shared scratch folder and reads it back: later steps reuse it and survive lost executors."""
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -77,8 +79,3 @@ def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW
     returned and Spark uses a shuffle join, with AQE splitting skewed keys.
     """
     return F.broadcast(df) if bound_rows <= limit else df
-
-
-def row_bound(df: DataFrame) -> int:
-    """Row count of a small dimension table, used as a broadcast bound."""
-    return df.count()

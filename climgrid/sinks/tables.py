@@ -5,28 +5,24 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 WRITE_MODES = ("overwrite", "ignore", "error", "append")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                dynamic: bool = True, spread_tasks: int = 8) -> str:
+                dynamic: bool = True) -> str:
     """Write ``df`` as Parquet at ``path`` and return the path.
 
     With ``partition_by`` and ``dynamic`` an overwrite replaces only the partitions being
     written, so a rerun for one product or year leaves the others in place.  Rows are
-    clustered by the partition columns first, so each task writes few files.
+    clustered by the partition columns first; Spark sizes the pieces from the data, so a
+    partition value with many rows is written by many tasks and a small one by a single one.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
     writer = df
     if partition_by:
-        # Cluster by the partition columns plus a deterministic spread, so one hot partition
-        # value (a single file may hold a third of all cells) is written by several tasks and
-        # a retried task writes the same rows.
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(spread_tasks))
-        writer = df.repartition(*partition_by, spread)
+        writer = df.hint("rebalance", *partition_by)
     w = writer.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

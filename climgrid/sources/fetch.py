@@ -74,7 +74,7 @@ def copy_one(source: str, destination: str) -> tuple[str, int | None, str | None
         dst_fs.move(part, dst)
         return "copied", written, None
     except Exception as exc:  # one failed copy is reported, the others go on
-        return "failed", None, f"{type(exc).__name__}: {exc}"[:500]
+        return "failed", None, f"{type(exc).__name__}: {exc}"
 
 
 def fetch_files(manifest: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:

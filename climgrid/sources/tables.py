@@ -42,18 +42,7 @@ class Tables:
 
     @property
     def grid_values(self) -> DataFrame:
-        """The cell table, spread over at least as many partitions as there are cores.
-
-        Large inputs already scan as many splits; a small input stored as a few row
-        groups would otherwise run every cell-level stage on a few cores.
-        """
-        df = self("grid_values")
-        if "_gv_parts" not in self._counts:
-            self._counts["_gv_parts"] = df.rdd.getNumPartitions()
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._counts["_gv_parts"] < cores:
-            df = df.repartition(cores)
-        return df
+        return self("grid_values")
 
     @property
     def files(self) -> DataFrame:
