@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.operators.coords import wrap_lon_180
-from climgrid.session import bounded_broadcast
+from climgrid.session import stored
 from climgrid.sources.decode import decode_grid, decoded_cells, file_meta, time_axis
 from climgrid.sources.tables import Tables
 
@@ -23,20 +23,21 @@ class Inputs:
 
     @cached_property
     def meta(self) -> DataFrame:
-        """Per-file decoding metadata, broadcast when the file count allows."""
-        return self.tables.per_file(file_meta(self.tables.files))
+        """Per-file decoding metadata."""
+        return file_meta(self.tables.files)
 
     @cached_property
     def axis(self) -> DataFrame:
-        """Decoded time steps of all files, broadcast when their checked count allows."""
-        # Cached: it is small (one row per time step), read by several branches of a job,
-        # and a cached relation keeps the calendar arithmetic out of pushed-down filters.
-        axis = time_axis(self.tables.grid_values, self.meta).cache()
-        return bounded_broadcast(axis, axis.count())
+        """Decoded time steps of all files: one row per step, stored as several branches of a job read them."""
+        return stored(time_axis(self.tables.grid_values, self.meta), "time-axis")
 
     def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a table with at most one row per file (bounded by the file count)."""
-        return self.tables.per_file(df)
+        """Stores a table with about one row per file.
+
+        Spark then knows its size in bytes when it plans a join with the cells, and need not
+        shuffle them unless it is large.
+        """
+        return stored(df, "per-file")
 
     def grid(self) -> DataFrame:
         """The decoded grid table (see :func:`climgrid.sources.decode.decode_grid`)."""

@@ -12,9 +12,7 @@ from typing import Callable, Optional, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climgrid.functions.coords import (
-    DECODE_TIME_DIMS, canonical_dims as canonical_dims_expr, has_any, wrap_180, wrap_360,
-)
+from climgrid.functions.coords import canonical_dims as canonical_dims_expr, wrap_180, wrap_360
 
 Range = Optional[Sequence[float]]
 
@@ -41,7 +39,7 @@ def wrap_lon_180(df: DataFrame, by: Sequence[str] = ("file_id",),
                  small: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Map longitudes to [-180, 180) for each dataset whose greatest longitude exceeds 180.
 
-    ``by`` names the dataset key; ``small`` may broadcast the one-row-per-dataset table.
+    ``by`` names the dataset key; ``small`` may store the one-row-per-dataset table.
     Idempotent: after wrapping no longitude exceeds 180.
     """
     cols = df.columns
@@ -137,8 +135,3 @@ def roll_longitude(cells: DataFrame, mode: str = "360", origin: float = 60.0) ->
     axis = cells.select("file_id", lon.alias("lon")).distinct()
     w = Window.partitionBy("file_id").orderBy(*order)
     return axis.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-
-
-def time_axis_flag(files: DataFrame) -> DataFrame:
-    """``file_id`` and whether the file has a time dimension."""
-    return files.select("file_id", has_any(F.col("dims"), DECODE_TIME_DIMS).alias("has_time"))

@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings, shared scratch space and size-checked broadcasts."""
+"""Session helpers: recommended settings and shared scratch space."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are planned for.  AQE re-plans joins from runtime sizes and
 # splits skewed partitions (one file may hold a third of all cells).
@@ -18,9 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-# Largest number of rows we are willing to ship to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and small runs, with the recommended settings."""
@@ -69,13 +65,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its proven row bound is below ``limit``.
-
-    ``bound_rows`` is an upper bound the caller derives from a small table (for a
-    per-file aggregate, the number of files).  Beyond the limit the plain DataFrame is
-    returned and Spark uses a shuffle join, with AQE splitting skewed keys.
-    """
-    return F.broadcast(df) if bound_rows <= limit else df

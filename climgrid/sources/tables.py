@@ -12,12 +12,10 @@ The tables live as Parquet datasets in one folder, ``<root>/<name>.parquet``:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climgrid.session import BROADCAST_ROW_LIMIT, bounded_broadcast
-
 GRID_VALUES_COLUMNS = (
     "file_id", "var_name", "t_index", "time_offset", "level_index", "level",
     "y", "x", "lat", "lon", "raw",
@@ -31,11 +29,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """Lazy access to the input tables of one folder, with cached small-table bounds."""
+    """Lazy access to the input tables of one folder."""
 
     spark: SparkSession
     root: str
-    _counts: dict = field(default_factory=dict)
 
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -71,13 +68,3 @@ class Tables:
     @property
     def job_specs(self) -> DataFrame:
         return self("job_specs")
-
-    def count(self, name: str) -> int:
-        """Row count of a table (a metadata-only Parquet scan), cached."""
-        if name not in self._counts:
-            self._counts[name] = self(name).count()
-        return self._counts[name]
-
-    def per_file(self, df: DataFrame) -> DataFrame:
-        """Broadcast a table holding at most one row per file when the file count allows."""
-        return bounded_broadcast(df, self.count("files"), BROADCAST_ROW_LIMIT)
