@@ -95,7 +95,7 @@ def rotate_tensor(spark: SparkSession, root: str, file_id: int = 1) -> DataFrame
 
 # Test references: the same results written as DuckDB SQL over the input tables.
 
-_AREA = """
+AREA_CTES = """
 , series AS (
   SELECT time, avg(value) AS area_mean, stddev_pop(value) AS area_std FROM wgrid
   WHERE product = 'hadisst' AND var_name = 'sst' AND time IS NOT NULL
@@ -103,23 +103,23 @@ _AREA = """
   GROUP BY time)
 """
 
-AREA_SERIES_SQL = with_grid(_AREA + "SELECT * FROM series")
+AREA_SERIES_SQL = with_grid(AREA_CTES + "SELECT * FROM series")
 
-REGIONAL_INDEX_SQL = with_grid(_AREA + """
+REGIONAL_INDEX_SQL = with_grid(AREA_CTES + """
 SELECT time,
        CASE WHEN count(area_mean) OVER w = 3 THEN avg(area_mean) OVER w END AS area_mean_3,
        CASE WHEN count(area_std) OVER w = 3 THEN avg(area_std) OVER w END AS area_std_3
 FROM series WINDOW w AS (ORDER BY time ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
 """)
 
-ROLLING_MEAN_SQL = with_grid(_AREA + """
+ROLLING_MEAN_SQL = with_grid(AREA_CTES + """
 SELECT time,
        CASE WHEN count(area_mean) OVER w = 4 THEN avg(area_mean) OVER w END AS area_mean_n,
        CASE WHEN count(area_std) OVER w = 4 THEN avg(area_std) OVER w END AS area_std_n
 FROM series WINDOW w AS (ORDER BY time ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
 """)
 
-NORMALIZED_INDEX_SERIES_SQL = with_grid(_AREA + """
+NORMALIZED_INDEX_SERIES_SQL = with_grid(AREA_CTES + """
 , st AS (SELECT avg(area_mean) AS m, stddev_pop(area_mean) AS s FROM series)
 SELECT time, area_mean, CASE WHEN s <> 0 THEN (area_mean - m) / s END AS index FROM series, st
 """)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from climgrid.jobs import grid, series
+from climgrid.jobs import analysis, grid, series
 from compare import assert_same, data_dir, duck
 
 CASES = [
@@ -36,6 +36,10 @@ CASES = [
     ("normalize_zscore", series.normalize_zscore, series.NORMALIZE_ZSCORE_SQL),
     ("unnormalize", series.unnormalize, series.UNNORMALIZE_SQL),
     ("rotate_tensor", series.rotate_tensor, series.ROTATE_TENSOR_SQL),
+    ("monthly_anomalies", analysis.monthly_anomalies, analysis.MONTHLY_ANOMALIES_SQL),
+    ("event_composites", analysis.event_composites, analysis.EVENT_COMPOSITES_SQL),
+    ("compare_sst_products", analysis.compare_sst_products, analysis.COMPARE_SST_PRODUCTS_SQL),
+    ("scenario_change_map", analysis.scenario_change_map, analysis.SCENARIO_CHANGE_MAP_SQL),
 ]
 
 
