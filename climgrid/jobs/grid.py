@@ -31,10 +31,16 @@ def decode_grid(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(f"{out}/grid").select(*decode.GRID_COLUMNS)
 
 
-def quarantine_bad_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that fail a validation rule, each with the first rule it fails."""
+def quarantine_bad_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows that fail a validation rule, each with the first rule it fails.
+
+    Writes them to the Parquet table ``quarantine`` below ``out`` (a fresh folder in the
+    shared scratch space by default), and all other cells to ``accepted`` for later jobs.
+    """
     inp = Inputs(spark, root)
-    return decode.quarantine(inp.tables.grid_values, inp.meta)
+    out = out or fresh_output_dir(spark, "validated")
+    write_table(decode.accepted(inp.tables.grid_values, inp.meta), f"{out}/accepted")
+    return spark.read.parquet(write_table(decode.quarantine(inp.tables.grid_values, inp.meta), f"{out}/quarantine"))
 
 
 def decode_time(spark: SparkSession, root: str) -> DataFrame:

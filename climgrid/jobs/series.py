@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from climgrid.jobs.context import Inputs
 from climgrid.operators import stats, temporal
+from climgrid.session import fresh_output_dir
+from climgrid.sinks.tables import write_table
 from climgrid.sources import decode
 from climgrid.sources.decode_sql import with_grid
 
@@ -52,18 +54,31 @@ def _cells(inp: Inputs) -> DataFrame:
         "file_id", "t_index", "level_index", "y", "x", "value")
 
 
-def normalize_minmax(spark: SparkSession, root: str) -> DataFrame:
-    """Every cell scaled to [0, 1] by its file's minimum and maximum."""
+def _normalize(spark: SparkSession, root: str, method: str, out: str | None) -> DataFrame:
     inp = Inputs(spark, root)
-    rows, _ = stats.normalize(_cells(inp), "minmax", ("file_id",), inp.small)
-    return rows
+    path = f"{out or fresh_output_dir(spark, 'normalised')}/statistics"
 
+    def keep(statistics: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_table(statistics, path))
 
-def normalize_zscore(spark: SparkSession, root: str) -> DataFrame:
-    """Every cell standardised by its file's mean and population standard deviation."""
-    inp = Inputs(spark, root)
-    rows, _ = stats.normalize(_cells(inp), "zscore", ("file_id",), inp.small)
-    return rows
+    return stats.normalize(_cells(inp), method, ("file_id",), keep)[0]
+
+
+def normalize_minmax(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every cell scaled to [0, 1] by its file's minimum and maximum.
+
+    The method's name, minimum and maximum of each file are written to the Parquet table
+    ``statistics`` below ``out`` (a fresh folder in the shared scratch space by default).
+    """
+    return _normalize(spark, root, "minmax", out)
+
+
+def normalize_zscore(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every cell standardised by its file's mean and population standard deviation.
+
+    Both are written with the method's name as in :func:`normalize_minmax`.
+    """
+    return _normalize(spark, root, "zscore", out)
 
 
 def normalization_stats(spark: SparkSession, root: str, method: str = "minmax") -> DataFrame:
@@ -80,7 +95,7 @@ def unnormalize(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for method in stats.NORM_METHODS:
         rows, st = stats.normalize(cells, method, ("file_id",), inp.small)
-        parts.append(stats.unnormalize(rows, st, ("file_id",), inp.small))
+        parts.append(stats.unnormalize(rows, st, ("file_id",)))
     return parts[0].unionByName(parts[1])
 
 

@@ -42,10 +42,10 @@ def normalize(cells: DataFrame, method: str = "minmax", by: Sequence[str] = ("fi
     ``minmax`` gives ``(v - min) / (max - min)``; ``zscore`` gives ``(v - mean) / std``
     with the population deviation.  A constant dataset gives NULL.  Returns the
     normalised rows (column ``norm``) and the statistics table (``*by, norm`` method name
-    and the two statistics), which :func:`unnormalize` inverts.
+    and the two statistics) as ``small`` has kept it, which :func:`unnormalize` inverts.
     """
-    stats = _stats(cells, method, list(by))
-    joined = cells.join(small(stats.withColumnRenamed("norm", "_method")), list(by), "left")
+    stats = small(_stats(cells, method, list(by)))
+    joined = cells.join(stats.withColumnRenamed("norm", "_method"), list(by), "left")
     if method == "minmax":
         norm = F.when(F.col("max") != F.col("min"), (F.col("value") - F.col("min")) / (F.col("max") - F.col("min")))
     else:

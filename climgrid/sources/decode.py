@@ -102,6 +102,21 @@ def decode_times(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
     return time_axis(grid_values, meta, gated=False)
 
 
+def accepted(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
+    """The rows that :func:`quarantine` does not set aside, identical ones once."""
+    return _checked(grid_values, meta).where("rule is null").select(*grid_values.columns).distinct()
+
+
+def _checked(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
+    """All rows with the first rule that each fails by itself, NULL if none."""
+    m = meta.select("file_id", "has_time", F.lit(True).alias("known"))
+    return grid_values.join(m, "file_id", "left").withColumn(
+        "rule", F.when(F.col("known").isNull(), F.lit("no_file"))
+        .when(~lat_ok(F.col("lat")), F.lit("bad_lat"))
+        .when(~lon_ok(F.col("lon")), F.lit("bad_lon"))
+        .when(F.col("has_time") & F.col("time_offset").isNull(), F.lit("no_time")))
+
+
 def quarantine(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
     """Rows that cannot be decoded or placed, each with the first rule it fails.
 
@@ -109,15 +124,7 @@ def quarantine(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
     (no time offset although the file has a time axis) and ``exact_duplicate`` (of n
     identical rows of one file, n - 1 are reported).  Missing values are not failures.
     """
-    m = meta.select("file_id", "has_time", F.lit(True).alias("known"))
-    df = grid_values.join(m, "file_id", "left")
-    rule = (
-        F.when(F.col("known").isNull(), F.lit("no_file"))
-        .when(~lat_ok(F.col("lat")), F.lit("bad_lat"))
-        .when(~lon_ok(F.col("lon")), F.lit("bad_lon"))
-        .when(F.col("has_time") & F.col("time_offset").isNull(), F.lit("no_time"))
-    )
-    df = df.withColumn("rule", rule)
+    df = _checked(grid_values, meta)
     failed = df.filter(F.col("rule").isNotNull()).select("file_id", "t_index", "level_index", "y", "x", "rule")
     # Identical rows collapse in a partial aggregation, so a hot file costs one pass.
     passed = df.filter(F.col("rule").isNull()).drop("rule", "known", "has_time")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.plans.downloads import resume_targets
+from climgrid.session import stored
 
 STATUS_SCHEMA = ("request_id long, target string, source string, destination string, "
                  "status string, n_bytes long, error string")
@@ -78,7 +79,10 @@ def copy_one(source: str, destination: str) -> tuple[str, int | None, str | None
 
 
 def fetch_files(manifest: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:
-    """Copy every manifest row's ``source`` to ``dest_root/target``; one status row per request."""
+    """Copy every manifest row's ``source`` to ``dest_root/target``; one status row per request.
+
+    Copying happens once, during the call; the returned rows are stored.
+    """
     dest_root = dest_root.rstrip("/")
     n = parallelism or manifest.sparkSession.sparkContext.defaultParallelism
 
@@ -92,4 +96,4 @@ def fetch_files(manifest: DataFrame, dest_root: str, parallelism: int | None = N
             yield pd.DataFrame(out, columns=["request_id", "target", "source", "destination",
                                              "status", "n_bytes", "error"])
 
-    return manifest.repartition(n, "target").mapInPandas(run, STATUS_SCHEMA)
+    return stored(manifest.repartition(n, "target").mapInPandas(run, STATUS_SCHEMA), "fetched")

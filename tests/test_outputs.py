@@ -39,3 +39,21 @@ def test_write_subsets_equals_one_cut_per_box(spark, sf):
     for p in parts[1:]:
         expected = expected.unionByName(p)
     assert_same(got, expected.toArrow())
+
+
+def test_normalisation_keeps_its_statistics(spark, sf0001, tmp_path):
+    from climgrid.jobs import series
+
+    series.normalize_minmax(spark, sf0001, str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "statistics"))
+    assert kept.columns == ["file_id", "norm", "min", "max"]
+    assert {r.norm for r in kept.select("norm").distinct().collect()} == {"minmax"}
+
+
+def test_validation_splits_the_cells(spark, odd, tmp_path):
+    from climgrid.jobs import grid
+
+    rejected = grid.quarantine_bad_cells(spark, odd, str(tmp_path)).count()
+    accepted = spark.read.parquet(str(tmp_path / "accepted")).count()
+    assert rejected > 0
+    assert accepted + rejected == spark.read.parquet(f"{odd}/grid_values.parquet").count()
