@@ -154,7 +154,7 @@ def with_decoded_time(df: DataFrame, offset: str = "time_offset", units: str = "
 
 
 def _stage_civil(df: DataFrame) -> DataFrame:
-    """Gregorian ``_gy, _gm, _gd`` of day number ``_dn`` (see :func:`civil_from_days`)."""
+    """Proleptic Gregorian ``_gy, _gm, _gd`` of day number ``_dn``, by integer arithmetic on 400-year eras."""
     dn = F.col("_dn")
     z = dn + F.lit(719468)
     era = F.floor(z / 146097)
@@ -174,23 +174,6 @@ def _stage_civil(df: DataFrame) -> DataFrame:
                     .alias("_gy"))
 
 
-def civil_from_days(dn: Column) -> tuple[Column, Column, Column]:
-    """Proleptic Gregorian ``(year, month, day)`` of a day number counted from 1970-01-01.
-
-    Integer arithmetic on 400-year eras, valid for any day number (no date-range limit).
-    """
-    z = dn + F.lit(719468)
-    era = F.floor(z / 146097)
-    doe = z - era * 146097
-    yoe = F.floor((doe - F.floor(doe / 1460) + F.floor(doe / 36524) - F.floor(doe / 146096)) / 365)
-    doy = doe - (yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100))
-    mp = F.floor((doy * 5 + 2) / 153)
-    day = doy - F.floor((mp * 153 + 2) / 5) + 1
-    month = F.when(mp < 10, mp + 3).otherwise(mp - 9)
-    year = yoe + era * 400 + F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))
-    return year, month, day
-
-
 def timestamp_of(year: Column, month: Column, day: Column, sod_us: Column) -> Column:
     """``TIMESTAMP_NTZ`` of a date and microseconds of day; NULL for an impossible date."""
     hh = F.floor(sod_us / F.lit(3_600_000_000))
