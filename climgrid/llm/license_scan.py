@@ -28,8 +28,21 @@ TEMPLATES = (
 )
 
 
-def _token_set(text: str) -> set[str]:
-    return {w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}
+def _template_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
+def _windows(tokens: Column, span: int) -> Column:
+    """Windows of ``2 * span`` words, one every ``span``: any ``span`` words in a row lie whole in one of them."""
+    return bind(tokens, lambda t: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(t) - span, F.lit(1)), F.lit(span)), lambda i: F.slice(t, i, 2 * span)))
+
+
+def _most_shared(window: Column, template: Column, span: int) -> Column:
+    """The most distinct words of ``template`` that stand in any ``span`` consecutive words of ``window``."""
+    return F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(window) - span + 1, F.lit(1))),
+        lambda i: F.size(F.array_intersect(F.slice(window, i, span), template))))
 
 
 def _places(tokens: Column, phrase: str) -> Column:
@@ -45,8 +58,8 @@ def _places(tokens: Column, phrase: str) -> Column:
     return F.filter(F.transform(tokens, starts), lambda i: i.isNotNull())
 
 
-def _phrase_counts(blocks: Column, phrases: dict[str, str]) -> Column:
-    """Struct of word count, places of all phrases and the labels found in the words of ``blocks``."""
+def _phrase_counts(tokens: Column, phrases: dict[str, str]) -> Column:
+    """Struct of word count, places of all phrases and the labels found in ``tokens``."""
     def counts(tokens: Column) -> Column:
         def searched(line: Column) -> Column:
             # most texts hold no phrase: a plain search rules them out before words are compared
@@ -58,17 +71,17 @@ def _phrase_counts(blocks: Column, phrases: dict[str, str]) -> Column:
             F.filter(F.array(*[F.when(F.get(found, i).isNotNull(), F.lit(label))
                                for i, label in enumerate(phrases.values())]), lambda x: x.isNotNull()).alias("labels")))
 
-    return bind(F.flatten(blocks), counts)
+    return bind(tokens, counts)
 
 
-def token_order(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
+def token_order(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     """``vocabulary`` from the rarest to the most frequent token, by the documents that hold it.
 
-    ``blocks`` has a column ``blocks`` of token arrays.  Only template tokens are counted, so
+    ``texts`` has a column ``tokens`` of token arrays.  Only template tokens are counted, so
     the result is as small as the templates.
     """
     known = F.array(*[F.lit(t) for t in sorted(vocabulary)])
-    held = blocks.select(F.explode(F.array_intersect(known, F.flatten("blocks"))).alias("token"))
+    held = texts.select(F.explode(F.array_intersect(known, F.col("tokens"))).alias("token"))
     counts = {r["token"]: r["count"] for r in held.groupBy("token").count().collect()}
     return sorted(vocabulary, key=lambda t: (counts.get(t, 0), t))
 
@@ -77,11 +90,14 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
                   phrases: dict[str, str] | None = None) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the license notices of its whole text.
 
-    A text block (line) matches a template if it holds at least ``threshold`` of the
-    template's distinct words.  Such pairs are found exactly: tokens are put in one global
-    order, rarest first; a match must share a token of the template's prefix, be long enough,
-    and have enough tokens left on both sides of the first shared one.  Only blocks that pass
-    are compared in full.  The templates form a fixed, small table, which is broadcast.
+    A text matches a template if some run of its words, wherever lines break, holds at least
+    ``threshold`` of the template's distinct words.  Runs are twice as long as the longest
+    template, which leaves room for names, numbers or comment marks within a notice.  Such
+    pairs are found exactly: overlapping windows hold every run whole, and their tokens are
+    put in one global order, rarest first; a match must share a token of the template's
+    prefix, be long enough, and have enough tokens left on both sides of the first shared one.
+    Only in windows that pass are the runs compared in full.  The templates form a fixed,
+    small table, which is broadcast.
 
     Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``:
     the places of all ``phrases`` and their first and last word position (null if none), the
@@ -91,11 +107,11 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
     """
     spark = docs.sparkSession
     phrases = PHRASES if phrases is None else phrases
-    lines = F.split(ascii_lower(F.coalesce(F.col("text"), F.lit(""))), "\n")
-    blocks = docs.select("doc_id", F.transform(lines, lambda line: words(line, SEPARATORS)).alias("blocks"))
+    texts = docs.select("doc_id", words(ascii_lower(F.coalesce(F.col("text"), F.lit(""))), SEPARATORS).alias("tokens"))
 
-    sets = [(label, _token_set(text)) for label, text in templates]
-    order = token_order(blocks, set().union(*(s for _, s in sets)))
+    span = 2 * max(len(_template_words(text)) for _, text in templates)
+    sets = [(label, set(_template_words(text))) for label, text in templates]
+    order = token_order(texts, set().union(*(s for _, s in sets)))
     rank = {t: i for i, t in enumerate(order)}
     index, prefixes, shortest = [], set(), min(math.ceil(threshold * len(s)) for _, s in sets)
     for number, (label, tokens) in enumerate(sets):
@@ -107,20 +123,25 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
         index, "token string, template int, label string, at int, need int, template_tokens array<string>")
 
     in_order, rare = F.array(*[F.lit(t) for t in order]), F.array(*[F.lit(t) for t in sorted(prefixes)])
-    likely = F.filter("blocks", lambda b: F.arrays_overlap(b, rare))
-    candidates = F.filter(F.transform(likely, lambda b: F.array_intersect(in_order, b)), lambda b: F.size(b) >= shortest)
-    scanned = blocks.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", _phrase_counts(F.col("blocks"), phrases).alias("base"),
+    likely = F.filter(_windows(F.col("tokens"), span), lambda w: F.arrays_overlap(w, rare))
+    candidates = F.filter(
+        F.transform(likely, lambda w: F.struct(w.alias("window"), F.array_intersect(in_order, w).alias("block"))),
+        lambda c: F.size(c["block"]) >= shortest)
+    scanned = texts.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", _phrase_counts(F.col("tokens"), phrases).alias("base"),
         candidates.alias("candidates"))
 
     shared = (
-        scanned.select("row", "doc_id", "base", F.explode_outer("candidates").alias("block"))
-        .select("row", "doc_id", "base", "block", F.posexplode_outer("block").alias("block_at", "token"))
+        scanned.select("row", "doc_id", "base", F.explode_outer("candidates").alias("near"))
+        .select("row", "doc_id", "base", "near.window", "near.block")
+        .select("row", "doc_id", "base", "window", "block", F.posexplode_outer("block").alias("block_at", "token"))
         .join(F.broadcast(index), "token", "left"))
     left = F.least(F.size("template_tokens") - F.col("at"), F.size("block") - F.col("block_at"))
-    containment = F.size(F.array_intersect("block", "template_tokens")) / F.size("template_tokens")
+    within = F.size(F.array_intersect("block", "template_tokens"))
+    most = _most_shared(F.col("window"), F.col("template_tokens"), span)
     matched = shared.withColumn("containment", F.when(
-        (F.size("block") >= F.col("need")) & (left >= F.col("need")), containment))
+        (F.size("block") >= F.col("need")) & (left >= F.col("need")) & (within >= F.col("need")),
+        most / F.size("template_tokens")))
     hit = F.col("containment") >= threshold
     found = matched.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("base").alias("base"),

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from climgrid.llm.license_scan import PHRASES, TEMPLATES, _token_set, scan_licenses
+from climgrid.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
 from climgrid.llm.quality_rules import Rule, default_rules, filter_quality, order_rules, text_counts
 from pyspark.sql import functions as F
 
@@ -56,11 +56,12 @@ def brute_licenses(text, threshold=0.9):
     words = find(lower)
     places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words))
               if words[i:i + phrase.count(" ") + 1] == phrase.split()]
-    scores = {}
-    for line in lower.split("\n"):
-        for label, template in TEMPLATES:
-            tokens = _token_set(template)
-            share = len(tokens & set(find(line))) / len(tokens)
+    scores, notices = {}, [(label, find(template.lower())) for label, template in TEMPLATES]
+    span = 2 * max(len(notice) for _, notice in notices)
+    for i in range(max(1, len(words) - span + 1)):
+        run = set(words[i:i + span])
+        for label, notice in notices:
+            share = len(run & set(notice)) / len(set(notice))
             if share >= threshold:
                 scores[label] = max(share, scores.get(label, 0))
     base = {label for _, label in places}
@@ -75,6 +76,8 @@ def test_licenses_match_all_pairs(spark, odd_docs, odd_texts, no_docs):
         "CC-BY cc by CC\nBY ccby", "ALL RIGHTS reserved. all rights", "cc byte", "the mit license was released",
         "released under the license", " ".join(notices), notices[3].upper(), "Licensed under the Apache License, Version",
         " ".join(reversed(notices[4].split())), "Lİcensed under the MIT Kelvin", "Licensed\nunder the Apache License, Version 2.0"]
+    more += ["word " * n + notices[2] + " word" * 70 for n in range(0, 70, 7)]
+    more += ["Released " + "word " * n + "under the MIT License" for n in (26, 27, 28, 60)]
     docs = odd_docs.select("doc_id", "text", "label").unionByName(spark.createDataFrame(
         [(100 + i, t, None) for i, t in enumerate(more)], "doc_id long, text string, label int"))
     got = {r.doc_id: tuple(r)[1:] for r in scan_licenses(docs).collect()}
@@ -84,3 +87,15 @@ def test_licenses_match_all_pairs(spark, odd_docs, odd_texts, no_docs):
         assert got[doc_id][:-1] == expected[:-1], text
         assert got[doc_id][-1] == pytest.approx(expected[-1])
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_licenses_of_wrapped_notices(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n" \
+          "of this software and associated documentation files (the \"Software\"), to deal\n"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n" \
+          " * modification, are permitted provided that the following conditions are met:\n"
+    common = "this is free and software released into the public domain".split()
+    scattered = " ".join(w + " word" * 20 for w in common)
+    rows = [(0, mit), (1, bsd), (2, "Some text.\n" * 50 + mit + "\n" + bsd), (3, scattered), (4, " ".join(common))]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: "mit", 1: "bsd", 2: "bsd,mit", 3: "", 4: "unlicense"}
