@@ -37,8 +37,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text in any language that the corpus names."""
-    return _without(docs, identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN))
+    """Drops documents without text in any language that the corpus names.
+
+    If it names none, only documents without a letter go.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,3 +18,10 @@ def test_stages_drop_junk_and_copies(spark, sf0001, tmp_path):
 def test_run(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_texts_stay_if_no_language_is_named(spark, tmp_path):
+    rows = [(0, "Warm water moves north.", None), (1, "été", None), (2, "123 ...", None), (3, "", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
