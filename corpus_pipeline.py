@@ -16,7 +16,8 @@ from climgrid.llm.language_id import UNKNOWN, identify_languages, learn_language
 from climgrid.llm.near_dedup import near_duplicates
 from climgrid.llm.packing import pack_documents
 from climgrid.llm.quality_cnn import learn_quality, score_quality
-from climgrid.session import fresh_output_dir
+from climgrid.llm.text import ascii_lower
+from climgrid.session import fresh_output_dir, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -48,8 +49,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keeps one row of each group of equal texts, also if the row that stays occurs several times."""
+    copies = stored(exact_duplicates(docs).where("group_size > 1"), "exact-copies")
+    rest = _without(docs, copies.where("not kept"))
+    often = copies.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
+    repeated = stored(often.select("doc_id").distinct(), "repeated-rows")
+    if repeated.isEmpty():
+        return rest
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    once = (rest.join(repeated, "doc_id", "left_semi")
+            .select(F.struct(*docs.columns).alias("row"), "doc_id", digest.alias("digest"))
+            .dropDuplicates(["doc_id", "digest"]).select("row.*"))
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

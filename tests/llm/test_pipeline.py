@@ -25,3 +25,11 @@ def test_texts_stay_if_no_language_is_named(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
+
+
+def test_repeated_rows_stay_once(spark, tmp_path):
+    rows = [(1, "Same text", "x"), (1, "Same text", "x"), (2, "same TEXT", "x"), (3, "other", "y"), (4, None, "z"), (4, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "Same text", "x"), (3, "other", "y"), (4, None, "z")]
