@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,14 @@ class PieceLattice:
         own = [sum(self.logs[self.bytes[b]] for b in c.encode()) for c in coded.dictionary.to_pylist()]
         return np.array(own)[coded.indices.to_numpy()]
 
+    def _credit_bytes(self, characters: pa.Array, uses: np.ndarray, usage: np.ndarray) -> None:
+        """Adds ``uses``, how often each character is expected to be spelled, to its bytes."""
+        coded = characters.dictionary_encode()
+        totals = np.bincount(coded.indices.to_numpy(), uses, len(coded.dictionary))
+        for character, total in zip(coded.dictionary.to_pylist(), totals.tolist()):
+            for b in character.encode():
+                usage[self.bytes[b]] += total
+
     def _edges(self, words: pa.Array, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Piece (or -1) and log-probability of the characters ``start`` to ``end`` of each word."""
         part = pc.utf8_slice_codeunits(words, start, end)
@@ -85,26 +94,53 @@ class PieceLattice:
                 hit = piece >= 0
                 share = alpha[start, hit] + self.logs[piece[hit]] + beta[end, hit] - alpha[size, hit]
                 np.add.at(usage, piece[hit], counts[hit] * np.exp(share))
+                if end == start + 1:
+                    part = pc.utf8_slice_codeunits(words, start, end)
+                    share = alpha[start] + self._spelled(part) + beta[end] - alpha[size]
+                    self._credit_bytes(part, counts * np.exp(share), usage)
         return alpha[size]
 
-    def _one(self, word: str) -> float:
-        """The marginal of a single word of any length."""
-        alpha = [0.0]
-        for end in range(1, len(word) + 1):
-            terms = [alpha[end - 1] + sum(self.logs[self.bytes[b]] for b in word[end - 1].encode())]
+    def _one(self, word: str, count: float = 0, usage: np.ndarray | None = None) -> float:
+        """The marginal of a single word of any length; adds expected uses of pieces to ``usage``, if given.
+
+        Memory grows with the word's length alone, as pieces are looked up again on the way back.
+        """
+        spelled = {c: sum(float(self.logs[self.bytes[b]]) for b in c.encode()) for c in set(word)}
+
+        def ending(end: int) -> list[tuple[int, int, float]]:
+            """Start, piece (-1: spelled in bytes) and log-probability of all that can end at ``end``."""
+            found = [(end - 1, -1, spelled[word[end - 1]])]
             for start in range(max(0, end - self.longest), end):
                 piece = self.pieces.get(word[start:end])
                 if piece is not None:
-                    terms.append(alpha[start] + self.logs[piece])
-            alpha.append(float(np.logaddexp.reduce(terms)))
+                    found.append((start, piece, float(self.logs[piece])))
+            return found
+
+        alpha = [0.0]
+        for end in range(1, len(word) + 1):
+            terms = [alpha[start] + log for start, _, log in ending(end)]
+            most = max(terms)
+            alpha.append(most + math.log(sum(math.exp(t - most) for t in terms)))
+        if usage is not None:
+            # share of all segmentations that cut the word at each place
+            cut, by_bytes = [0.0] * len(word) + [1.0], dict.fromkeys(spelled, 0.0)
+            for end in range(len(word), 0, -1):
+                for start, piece, log in ending(end):
+                    share = cut[end] * math.exp(alpha[start] + log - alpha[end])
+                    cut[start] += share
+                    if piece >= 0:
+                        usage[piece] += count * share
+                    else:
+                        by_bytes[word[start]] += count * share
+            self._credit_bytes(pa.array(list(by_bytes), pa.string()), np.array(list(by_bytes.values())), usage)
         return alpha[-1]
 
     def log_probabilities(self, words: pa.Array, counts: np.ndarray | None = None,
                           usage: np.ndarray | None = None) -> np.ndarray:
         """Natural log of each word's marginal probability.
 
-        With ``counts`` and ``usage``, the expected uses of every piece are added to
-        ``usage``; words over ``LONG_WORD`` characters are left out of that.
+        With ``counts`` and ``usage``, the expected uses of every piece, bytes included, are
+        added to ``usage``.  Words over ``LONG_WORD`` characters are taken one at a time.
         """
         marked = pc.binary_join_element_wise(pa.scalar(MARK), words, "")
         sizes = pc.utf8_length(marked).to_numpy()
@@ -112,9 +148,8 @@ class PieceLattice:
         for size in np.unique(sizes[sizes <= LONG_WORD]).tolist():
             own = np.flatnonzero(sizes == size)
             out[own] = self._forward(marked.take(pa.array(own)), size, None if counts is None else counts[own], usage)
-        if usage is None:
-            for i in np.flatnonzero(sizes > LONG_WORD).tolist():
-                out[i] = self._one(marked[i].as_py())
+        for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+            out[i] = self._one(marked[i].as_py(), 0 if counts is None else float(counts[i]), usage)
         return out
 
 

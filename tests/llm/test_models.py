@@ -38,6 +38,27 @@ def test_lattice_sums_all_segmentations():
         assert math.log(total) == pytest.approx(log)
 
 
+def test_expected_uses_are_slopes_of_the_log_probability():
+    lattice = PieceLattice(VOCABULARY)
+    lattice.logs[list(lattice.bytes.values())] += 8  # so that spelled characters matter
+    words, counts = pa.array(["ocean", "日x𓀀", "海洋の温度は" * 9, "currents" * 12 + "𓀀é"]), np.array([3, 1, 2, 5])
+    usage, direction = np.zeros(len(lattice.logs)), np.random.default_rng(1).normal(size=len(lattice.logs))
+    lattice.log_probabilities(words, counts, usage)
+    logs, ends = lattice.logs, []
+    for step in (1e-5, -1e-5):
+        lattice.logs = logs + step * direction
+        ends.append(counts @ lattice.log_probabilities(words))
+    assert usage @ direction == pytest.approx((ends[0] - ends[1]) / 2e-5, rel=1e-5)
+    assert usage[[lattice.bytes[b] for b in "𓀀".encode()]].min() >= 5.99
+
+
+def test_long_words_teach_their_pieces(spark):
+    text = "海洋の温度は" * 9
+    counted = spark.createDataFrame([(text, 1000), ("a", 1)], "word string, c long")
+    lattice = lm_score.fit_pieces(counted, PieceLattice(VOCABULARY))
+    assert lattice._one(MARK + text) > 54 * math.log(0.1)
+
+
 @pytest.mark.parametrize("frequent", [1_000_000, 3])
 def test_scores_follow_their_definition(odd_docs, odd_texts, no_docs, monkeypatch, frequent):
     monkeypatch.setattr(lm_score, "FREQUENT_WORDS", frequent)  # 3: nearly all words take the join
