@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.operators.coords import wrap_lon_180
@@ -26,9 +27,20 @@ class Inputs:
         """Per-file decoding metadata."""
         return file_meta(self.tables.files)
 
+    def only(self, files: Column | DataFrame) -> Inputs:
+        """These inputs cut down to some files, so that time steps and cells of others aren't read.
+
+        ``files`` is a condition on their metadata or a table of ``file_id``.
+        """
+        part = copy(self)
+        part.__dict__.pop("axis", None)
+        part.meta = self.small(self.meta.where(files) if isinstance(files, Column) else
+                               self.meta.join(files.select("file_id").distinct(), "file_id", "left_semi"))
+        return part
+
     @cached_property
     def axis(self) -> DataFrame:
-        """Decoded time steps of all files: one row per step, stored as several branches of a job read them."""
+        """Decoded time steps of the files: one row per step, stored as several branches of a job read them."""
         return stored(time_axis(self.tables.grid_values, self.meta), "time-axis")
 
     def small(self, df: DataFrame) -> DataFrame:
@@ -48,8 +60,8 @@ class Inputs:
         return decoded_cells(self.tables.grid_values, self.meta, self.axis, how)
 
     def product_grid(self, product: str, var_name: str | None = None) -> DataFrame:
-        """Decoded cells of one product (and file variable); filters reach the scan."""
-        g = self.grid().filter(F.col("product") == product)
+        """Decoded cells of one product (and file variable); only its files are read for time steps."""
+        g = self.only(F.col("product") == product).grid()
         if var_name is not None:
             g = g.filter(F.col("var_name") == var_name)
         return g

@@ -26,9 +26,10 @@ def decode_grid(spark: SparkSession, root: str, out: str | None = None) -> DataF
     inp = Inputs(spark, root)
     out = out or fresh_output_dir(spark, "decoded")
     grid = inp.grid()
-    write_table(decode.quarantine(inp.tables.grid_values, inp.meta), f"{out}/quarantine")
+    write_table(decode.impossible(inp.tables.grid_values, inp.meta), f"{out}/quarantine")
     write_table(grid, f"{out}/grid", partition_by=("product",))
-    return spark.read.parquet(f"{out}/grid").select(*decode.GRID_COLUMNS)
+    # The schema is given on read, so that an empty table reads back as empty
+    return spark.read.schema(grid.schema).parquet(f"{out}/grid").select(*decode.GRID_COLUMNS)
 
 
 def quarantine_bad_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -118,12 +119,12 @@ def select_level(spark: SparkSession, root: str, k: int = 0) -> DataFrame:
 def select_variable(spark: SparkSession, root: str, product: str = "soda", variable: str = "ssh") -> DataFrame:
     """Cells of one requested variable, named as requested."""
     inp = Inputs(spark, root)
-    df = select.select_variable(inp.grid().filter(F.col("product") == product), inp.tables.registry, product, variable)
+    df = select.select_variable(inp.product_grid(product), inp.tables.registry, product, variable)
     return df.select("file_id", "name", "time", "level", "lat", "lon", "value")
 
 
 def _file_rows(inp: Inputs, file_id: int) -> DataFrame:
-    return inp.grid().filter((F.col("file_id") == file_id) & F.col("time").isNotNull())
+    return inp.only(F.col("file_id") == file_id).grid().filter(F.col("time").isNotNull())
 
 
 def select_periods(spark: SparkSession, root: str, file_id: int = 1) -> DataFrame:

@@ -34,7 +34,7 @@ def write_subsets(spark: SparkSession, root: str, file_id: int = 1, out: str | N
     against every box in the same pass; a cell inside several boxes appears once per box.
     """
     inp = Inputs(spark, root)
-    cells = inp.wrapped(inp.grid().filter(F.col("file_id") == file_id)).select("time", "lat", "lon", "value")
+    cells = inp.wrapped(inp.only(F.col("file_id") == file_id).grid()).select("time", "lat", "lon", "value")
     boxes = inp.tables.job_specs.filter(
         F.col("lon_min").isNotNull() & F.col("lon_max").isNotNull()
         & F.col("lat_min").isNotNull() & F.col("lat_max").isNotNull()

@@ -102,7 +102,7 @@ def unnormalize(spark: SparkSession, root: str) -> DataFrame:
 def rotate_tensor(spark: SparkSession, root: str, file_id: int = 1) -> DataFrame:
     """``R M R^T`` per row, with ``M = [[value, y], [x, t_index]]`` and the angle ``radians(lon)``."""
     inp = Inputs(spark, root)
-    g = inp.grid().filter((F.col("file_id") == file_id) & F.col("value").isNotNull())
+    g = inp.only(F.col("file_id") == file_id).grid().filter(F.col("value").isNotNull())
     r = stats.rotate_tensor(F.col("value"), F.col("y").cast("double"), F.col("x").cast("double"),
                             F.col("t_index").cast("double"), F.radians("lon"))
     return g.select("y", "x", "t_index", r.alias("r")).select("y", "x", "t_index", "r.*")

@@ -54,10 +54,11 @@ def time_axis(grid_values: DataFrame, meta: DataFrame, gated: bool = True) -> Da
     """Decoded calendar date of every distinct ``(file_id, time_offset)``.
 
     Dates are decoded once per time step rather than once per cell: the table has the
-    size of the files' time axes, not of the grid.  With ``gated``, files without a time
+    size of the files' time axes, not of the grid.  Only files in ``meta`` count.  With ``gated``, files without a time
     axis (time-invariant fields) get NULL dates.
     """
-    offsets = grid_values.select("file_id", "time_offset").filter(F.col("time_offset").isNotNull()).distinct()
+    known = grid_values.join(meta.select("file_id"), "file_id", "left_semi")
+    offsets = known.select("file_id", "time_offset").filter(F.col("time_offset").isNotNull()).distinct()
     df = offsets.join(meta.select("file_id", "units", "has_time"), "file_id")
     df = cal.with_decoded_time(df, "time_offset", "units", gate=F.col("has_time") if gated else None)
     return df.select("file_id", "time_offset", "cal_year", "cal_month", "cal_day", "cal_second", "time")
@@ -117,6 +118,15 @@ def _checked(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
         .when(F.col("has_time") & F.col("time_offset").isNull(), F.lit("no_time")))
 
 
+def impossible(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
+    """The rows that :func:`decode_grid` leaves out, each with the reason."""
+    m = meta.select("file_id", "has_space")
+    rule = (F.when(F.col("has_space").isNull(), F.lit("no_file")).when(~F.col("has_space"), F.lit("no_axes"))
+            .when(~lat_ok(F.col("lat")), F.lit("bad_lat")).when(~lon_ok(F.col("lon")), F.lit("bad_lon")))
+    return grid_values.join(m, "file_id", "left").select(
+        "file_id", "t_index", "level_index", "y", "x", rule.alias("rule")).where("rule is not null")
+
+
 def quarantine(grid_values: DataFrame, meta: DataFrame) -> DataFrame:
     """Rows that cannot be decoded or placed, each with the first rule it fails.
 
