@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.sampling import sample_per_class
+from climgrid.llm.sampling import sample_per_class, spread_passages
 from climgrid.llm.word_tokens import slices
 
 UNKNOWN = "und"
+PART = 1_000_000
 
 
 def _join(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,79 +27,91 @@ def _join(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
 class ContextTrees:
     """Byte contexts of up to ``order`` bytes with one set of frozen symbol statistics per language.
 
-    All languages share one tree of contexts; a context that a language has not seen counts
-    there as its next shorter one.  A symbol new to a context costs an escape (method C:
-    as likely as the context has distinct symbols) and is then predicted by the shorter
-    context among the symbols still possible.
+    All languages share one tree of the contexts that occur ``min_count`` times or more in
+    the training texts; a context that a language has not seen counts there as its next
+    shorter one.  A symbol new to a context costs an escape (method C: as likely as the
+    context has distinct symbols) and is then predicted by the shorter context among the
+    symbols still possible.  All bytes that no training text has share one column.
     """
 
-    def __init__(self, texts: dict[str, list[bytes]], order: int = 4, max_contexts: int = 8000, min_count: int = 8):
+    def __init__(self, texts: dict[str, list[bytes]], order: int = 4, min_count: int = 8):
         self.languages, self.order = sorted(texts), order
-        joined = [_join(texts[x], order)[0] for x in self.languages]
+        raw = [_join(texts[x], order)[0] for x in self.languages]
+        used = np.flatnonzero(sum(np.bincount(x, minlength=256) for x in raw)[1:]) + 1
+        size = len(used) + 2  # symbol 0 parts the texts, the last one stands for unused bytes
+        self.symbol = np.full(256, size - 1, np.int32)
+        self.symbol[0], self.symbol[used] = 0, np.arange(1, len(used) + 1)
+        bytes_per_symbol = np.append(np.ones(size - 1), 255 - len(used))
+        joined = [self.symbol[x] for x in raw]
         # node 0 is the dead end, 1 the empty context; deeper contexts have higher numbers
-        self.child = np.zeros((2, 256), np.int32)
+        self.child = np.zeros((2, size), np.int32)
         parents, levels = [0, 0], [(1, 2)]
         at = [np.where(x[order:] > 0, 1, 0) for x in joined]
-        counts = [[np.bincount(n * 256 + x[order:], minlength=512)] for n, x in zip(at, joined)]
+        counts = [np.bincount(n * size + x[order:], minlength=2 * size) for n, x in zip(at, joined)]
         for depth in range(1, order + 1):
-            keys = [n * 256 + x[order - depth:len(x) - depth] for n, x in zip(at, joined)]
+            keys = [n * size + x[order - depth:len(x) - depth] for n, x in zip(at, joined)]
             seen = np.bincount(np.concatenate([k[n > 0] for k, n in zip(keys, at)]), minlength=self.child.size)
-            seen[::256] = 0  # zeros part the texts
-            room = max_contexts - len(parents)
+            seen[::size] = 0
             new = np.flatnonzero(seen >= min_count)
-            new = np.sort(new[np.argsort(-seen[new], kind="stable")[: max(0, room)]])
             first = len(parents)
-            parents.extend((new // 256).tolist())
+            parents.extend((new // size).tolist())
             levels.append((first, len(parents)))
-            self.child = np.concatenate([self.child, np.zeros((len(new), 256), np.int32)])
+            self.child = np.concatenate([self.child, np.zeros((len(new), size), np.int32)])
             self.child.reshape(-1)[new] = np.arange(first, len(parents))
-            at = [self.child.reshape(-1)[k] for k in keys]
-            for c, n, x in zip(counts, at, joined):
-                c.append(np.bincount(n * 256 + x[order:], minlength=len(parents) * 256))
-        self.bits = np.zeros((len(parents), 256, len(self.languages)), np.float32)
+            at = [self.child.reshape(-1)[k].astype(np.int64) for k in keys]
+            deeper = [np.bincount(n * size + x[order:], minlength=len(parents) * size)[first * size:] for n, x in zip(at, joined)]
+            counts = [np.concatenate([c, d]) for c, d in zip(counts, deeper)]
+        self.bits = np.zeros((len(parents), size, len(self.languages)), np.float32)
         for i, own in enumerate(counts):
-            total = np.zeros(len(parents) * 256, np.int64)
-            for c in own:
-                total[: len(c)] += c
-            self.bits[:, :, i] = -np.log2(self._probabilities(total.reshape(-1, 256), np.array(parents), levels))
+            self.bits[:, :, i] = -np.log2(self._probabilities(own.reshape(-1, size), np.array(parents), levels, bytes_per_symbol))
 
     @staticmethod
-    def _probabilities(counts: np.ndarray, parents: np.ndarray, levels: list[tuple[int, int]]) -> np.ndarray:
+    def _probabilities(counts: np.ndarray, parents: np.ndarray, levels: list[tuple[int, int]], weight: np.ndarray) -> np.ndarray:
+        """Probability of each byte after each context; ``weight`` is the number of bytes that a symbol stands for."""
         p = np.full(counts.shape, 1 / 256)
         for first, last in levels:
             c, shorter = counts[first:last], p[parents[first:last]]
             n, distinct = c.sum(1, keepdims=True), (c > 0).sum(1, keepdims=True)
             rest = np.where(c > 0, 0, shorter)
-            left = rest.sum(1, keepdims=True)
+            left = rest @ weight[:, None]
             escape = np.where(left > 0, distinct / np.maximum(n + distinct, 1), 0)
             own = c / np.maximum(n, 1) * (1 - escape) + escape * rest / np.where(left > 0, left, 1)
             p[first:last] = np.where(n > 0, own, shorter)
         return np.maximum(p, 1e-12)
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits that each whole text takes in each language: one row per text."""
+    def code_lengths(self, texts: list[bytes], part: int = PART) -> np.ndarray:
+        """Bits that each whole text takes in each language: one row per text.
+
+        ``part`` bytes are looked up at a time, so memory doesn't follow the length of a text.
+        """
         data, starts = _join(texts, self.order)
-        symbols, child = data[self.order:].astype(np.int32), self.child.reshape(-1)
-        node = deepest = np.ones(len(symbols), np.int32)
-        for depth in range(1, self.order + 1):
-            node = child[node * 256 + data[self.order - depth:len(data) - depth]]
-            deepest = np.maximum(deepest, node)
-        cost = self.bits.reshape(-1, len(self.languages))[deepest * 256 + symbols]
+        begins = starts[:-1] - self.order
+        ends = starts[1:] - 2 * self.order
+        child, bits = self.child.reshape(-1), self.bits.reshape(-1, len(self.languages))
+        size = self.child.shape[1]
         total = np.zeros((len(texts), len(self.languages)))
-        for i, (a, b) in enumerate(zip(starts[:-1] - self.order, starts[1:] - 2 * self.order)):
-            total[i] = cost[a:b].sum(0, dtype=np.float64)
+        for first in range(0, len(data) - self.order, part):
+            symbols = self.symbol[data[first:first + part + self.order]]
+            last = first + len(symbols) - self.order
+            node = deepest = np.ones(last - first, np.int32)
+            for depth in range(1, self.order + 1):
+                node = child[node * size + symbols[self.order - depth:len(symbols) - depth]]
+                deepest = np.maximum(deepest, node)
+            cost = bits[deepest * size + symbols[self.order:]]
+            for i in range(np.searchsorted(ends, first, "right"), np.searchsorted(begins, last)):
+                total[i] += cost[max(begins[i] - first, 0):max(ends[i] - first, 0)].sum(0, dtype=np.float64)
         return total
 
 
-def learn_languages(docs: DataFrame, documents_per_language: int = 600, chars_per_document: int = 10_000,
-                    **options) -> ContextTrees | None:
-    """Context trees from a bounded sample of ``docs`` with a ``lang``: at most about the given numbers.
+def learn_languages(docs: DataFrame, documents_per_language: int = 600, **options) -> ContextTrees | None:
+    """Context trees from a bounded sample of ``docs`` with a ``lang``: about so many for each language.
 
+    Short texts are learnt whole, long ones from passages spread over all of their length.
     None if no document has a language and a text.
     """
     sample = sample_per_class(docs.select("lang", "text"), "lang", documents_per_language)
     texts: dict[str, list[bytes]] = {}
-    for row in sample.select("lang", F.substring("text", 1, chars_per_document).alias("text")).collect():
+    for row in sample.select("lang", spread_passages(F.col("text")).alias("text")).collect():
         if row.text:
             texts.setdefault(row.lang, []).append(row.text.encode())
     return ContextTrees(texts, **options) if texts else None

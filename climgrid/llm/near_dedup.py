@@ -149,14 +149,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
 
     Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (smallest ``doc_id`` of its
     class) and ``n_links`` (how many other rows are similar enough).  Texts without a word,
-    null included, are alone.  Repeated rows are each other's copies.  Other columns are dropped.
+    null included, are alone.  Repeated rows are each other's copies, and rows that share an
+    identifier but not the text are compared like any others.  An empty table gives an empty
+    one.  Other columns are dropped.
     """
     runs = n_runs(similarity, recall)
     rows = _token_sets(docs, width, runs * DEPTH)
     groups = stored(rows.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
-    firsts = groups.select(F.col("first").alias("doc_id"), "copies")
-    sets = rows.dropDuplicates(["doc_id"]).join(firsts, "doc_id")
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "node", F.monotonically_increasing_id()), "equal-sets")  # written, so a set keeps its number
+    firsts = groups.select("digest", F.col("first").alias("doc_id"), "node", "copies")
+    sets = rows.join(firsts, ["digest", "doc_id"]).dropDuplicates(["node"]).drop("doc_id").withColumnRenamed("node", "doc_id")
 
     leaves = _leaves(sets.select("doc_id", "picks"), runs)
     paths = leaves.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("run", F.struct("path", "size")))).alias("at"))
@@ -183,10 +186,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
 
     links = stored(buckets.mapInArrow(compare, "doc_id long, links long, root long"), "links")
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
-    linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    described = (groups.join(linked.withColumnRenamed("doc_id", "first"), "first", "left")
-                 .join(classes.withColumnRenamed("node", "first"), "first", "left")
-                 .select("digest", F.coalesce("component", "first").alias("class_id"),
-                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    linked = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
+    members = stored(groups.join(classes.join(linked, "node"), "node", "left"), "members")
+    smallest = members.where("component is not null").groupBy("component").agg(F.min("first").alias("class_id"))
+    described = members.join(smallest, "component", "left").select(
+        "digest", F.coalesce("class_id", "first").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("doc_id", "digest").join(described, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.sampling import sample_per_class
+from climgrid.llm.sampling import sample_per_class, spread_passages
 from climgrid.llm.word_tokens import slices
 
 WIDTH, STRIDE, CHUNK = 8, 2, 512
@@ -105,15 +105,15 @@ class ByteNetwork:
                 "weights": features.T @ error, "shift": error.sum(keepdims=True)}
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, chars_per_document: int = 4000,
-                  steps: int = 800) -> ByteNetwork | None:
-    """A network trained on a bounded sample of labelled documents: at most about the given numbers.
+def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, steps: int = 800) -> ByteNetwork | None:
+    """A network trained on a bounded sample of labelled documents: about ``per_label`` for each label.
 
+    Short texts are learnt whole, long ones from passages spread over all of their length.
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  None unless both labels occur.
     """
     chosen = sample_per_class(labels.select("doc_id", "quality"), "quality", per_label)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", F.substring(F.coalesce("text", F.lit("")), 1, chars_per_document).alias("text"))
+            .select("doc_id", "quality", spread_passages(F.coalesce("text", F.lit(""))).alias("text"))
             .collect())
     rows.sort(key=lambda r: r.doc_id)
     quality = np.array([r.quality for r in rows], np.float32)

@@ -15,3 +15,10 @@ def sample_per_class(rows: DataFrame, column: str, per_class: int, seed: int = 7
     """About ``per_class`` rows of each value of ``column``, or all if there are fewer; null values give none."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count().collect()  # one row per class
     return rows.sampleBy(column, {r[column]: min(1.0, per_class / r["count"]) for r in counts}, seed)
+
+
+def spread_passages(text: Column, passages: int = 20, length: int = 512) -> Column:
+    """The whole text if it is short, else ``passages`` pieces of it, evenly spread from its first to its last character."""
+    step = (F.length(text) - length) / (passages - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(passages - 1)), lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(length)))
+    return F.when(F.length(text) > passages * length, F.array_join(pieces, "\n")).otherwise(text)

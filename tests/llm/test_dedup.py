@@ -65,6 +65,14 @@ def test_near_copies(spark, odd_texts, no_docs, monkeypatch, small, block):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_an_identifier(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = " ".join(words[:-1] + ["other"])
+    rows = [(1, " ".join(words)), (1, "something else altogether, of more than five words"), (2, near), (5, None), (5, near)]
+    got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == [(1, 1, 0), (1, 1, 2), (2, 1, 2), (5, 1, 2), (5, 5, 0)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(300, 200), (250, 300), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

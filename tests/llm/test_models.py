@@ -1,5 +1,6 @@
 """Learnt models: held-out accuracy, exact sums over segmentations, and odd rows."""
 
+import functools
 import itertools
 import math
 import os
@@ -14,6 +15,7 @@ from climgrid.llm import lm_score, queries
 from climgrid.llm.language_id import ContextTrees, identify_languages, learn_languages
 from climgrid.llm.lm_score import MARK, PieceLattice, score_texts
 from climgrid.llm.quality_cnn import ByteNetwork, learn_quality, score_quality
+from climgrid.llm.sampling import spread_passages
 from pyspark.sql import functions as F
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -93,16 +95,86 @@ def test_languages_of_unseen_documents(spark, sf001, odd_docs, odd_texts, no_doc
 
 def test_context_trees_are_distributions():
     trees = ContextTrees({"a": [b"abracadabra " * 40], "b": [b"banana bandana " * 40]}, order=3)
-    assert np.exp2(-trees.bits[1:].astype(float)).sum(1) == pytest.approx(1, abs=1e-4)
+    bytes_per_symbol = np.bincount(trees.symbol)[:, None]
+    assert (np.exp2(-trees.bits[1:].astype(float)) * bytes_per_symbol).sum(1) == pytest.approx(1, abs=1e-4)
     whole = trees.code_lengths([b"abracadabra banana", b"", b"banana"])
     assert whole[0] == pytest.approx(trees.code_lengths([b"abracadabra banana"])[0]) and (whole[1] == 0).all()
     assert whole[2].argmin() == 1
 
 
+def brute_bits(training, language, text, order, least):
+    """Code length of ``text``, each byte by its longest known context, with escapes worked out one by one."""
+    def followers(context, name):
+        return Counter(t[i + len(context)] for t in training[name] for i in range(len(t) - len(context)) if t.startswith(context, i))
+
+    known = functools.cache(lambda c: sum(sum(followers(c, x).values()) for x in training) >= least)
+
+    @functools.cache
+    def chances(context):
+        seen = followers(context, language)
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        total, distinct = sum(seen.values()), len(seen)
+        if not total:
+            return shorter
+        left = sum(p for b, p in enumerate(shorter) if b not in seen)
+        escape = distinct / (total + distinct)
+        return [seen[b] / total * (1 - escape) if b in seen else escape * p / left for b, p in enumerate(shorter)]
+
+    bits = 0.0
+    for i, byte in enumerate(text):
+        context = b""
+        while len(context) < min(order, i) and known(text[i - len(context) - 1:i]):
+            context = text[i - len(context) - 1:i]
+        bits -= math.log2(chances(context)[byte])
+    return bits
+
+
+def test_code_lengths_follow_their_definition():
+    training = {"a": [b"abracadabra " * 8, "été".encode() * 5], "b": [b"banana bandana ", b"cabana " * 9]}
+    trees = ContextTrees(training, order=3, min_count=4)
+    texts = [b"abracadabra", b"banana band", "zwölf étés".encode(), b"", b"x"]
+    expected = [[brute_bits(training, x, t, 3, 4) for x in "ab"] for t in texts]
+    np.testing.assert_allclose(trees.code_lengths(texts), expected, rtol=1e-5)
+    np.testing.assert_allclose(trees.code_lengths(texts, part=7), expected, rtol=1e-5)
+
+
+def test_deep_contexts_are_learnt_and_long_texts_are_read_to_their_end(spark):
+    junk, prose = "zq xj " * 30, "the warm water moved north and the wind followed it. "
+    late = prose * 200 + junk * 400  # made up: turns into junk after 10,000 characters
+    passages = spark.createDataFrame([(late,), ("short",), (None,)], "text string").select(spread_passages(F.col("text"))).collect()
+    assert junk[:60] in passages[0][0] and passages[0][0].startswith(prose) and passages[0][0].endswith(late[-500:])
+    assert [r[0] for r in passages[1:]] == ["short", None]
+    words = [prose.encode() * 50, b"of the and then there where these those " * 50]
+    trees = ContextTrees({"a": words, "b": [x.upper() for x in words]})
+    contexts = {w[i:i + 4] for w in words for i in range(len(w) - 4)}
+    assert len(trees.child) > 2 * len(contexts)
+
+
+def brute_score(network, text):
+    """The network's answer for one text, window by window."""
+    chunks = []
+    for start in range(0, max(1, len(text)), 512):
+        data = text[start:start + 518].ljust(518, b"\0")
+        answers = [network.vectors[list(data[i:i + 8])].reshape(-1) @ network.filters for i in range(0, 512, 2)]
+        chunks.append(np.tanh(np.max(answers, 0) + network.bias))
+    features = np.concatenate([np.mean(chunks, 0), np.max(chunks, 0)])
+    return 1 / (1 + np.exp(-(features @ network.weights + network.shift[0])))
+
+
+def test_network_scores_follow_their_definition():
+    network = ByteNetwork(filters=5, dims=3)
+    network.weights[:] = np.linspace(-2, 1, 10)
+    texts = [b"", b"short", bytes(range(256)) * 7, "été ".encode() * 400]
+    assert network.scores(texts) == pytest.approx([brute_score(network, t) for t in texts], rel=1e-4)
+
+
 def test_quality_of_unseen_documents(spark, sf001, odd_docs, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = queries.quality_scores(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()
     assert (found.predicted == found.quality).mean() >= 0.93
+    sizes = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("doc_id", "length(text) as size").toPandas()
+    long = found.merge(sizes, on="doc_id").query("size > 4000")
+    assert len(long) and (long.predicted == long.quality).mean() >= 0.9
     assert found.score.between(0, 1).all()
     network = ByteNetwork()
     odd = score_quality(odd_docs, network).collect()

@@ -33,3 +33,13 @@ def test_repeated_rows_stay_once(spark, tmp_path):
     kept = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, "Same text", "x"), (3, "other", "y"), (4, None, "z")]
+
+
+def test_texts_that_share_an_identifier_are_judged_one_by_one(spark, tmp_path):
+    good, other = "Warm water moves north in spring.", "The wind turns in autumn, and the ice comes back to the bay."
+    rows = [(1, good, "en"), (1, "12 34", "en"), (2, good, "en"), (2, other, "en"), (3, other.upper(), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == sorted(r for r in rows if r[1] != "12 34")
+    once = corpus_pipeline.drop_exact_copies(spark, kept, str(tmp_path))
+    assert sorted(map(tuple, once.collect())) == [(1, good, "en"), (2, other, "en")]
