@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.llm.exact_dedup import exact_duplicates
@@ -20,21 +20,29 @@ from climgrid.llm.text import ascii_lower
 from climgrid.session import fresh_output_dir, stored
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with an identifier for each different row, as several texts may share a ``doc_id``."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``.
+    """``docs`` without the rows whose identifier by :func:`_by_row` is the ``doc_id`` of one in ``dropped``.
 
     The identifiers are written first: Spark then knows their size when it plans the join,
     and need not shuffle the texts if they are few.
     """
-    path = fresh_output_dir(docs.sparkSession, "dropped")
-    dropped.select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    gone = stored(dropped.select(F.col("doc_id").alias("gone")), "dropped")
+    return docs.join(gone, _row_key() == F.col("gone"), "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; it learns from the labelled ones."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    return _without(docs, score_quality(docs, learn_quality(docs, labels)).where("predicted = 0"))
+    return _without(docs, score_quality(_by_row(docs), learn_quality(docs, labels)).where("predicted = 0"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,18 +53,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, identify_languages(_by_row(docs), model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row of each group of equal texts, also if the row that stays occurs several times."""
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
     copies = stored(exact_duplicates(docs).where("group_size > 1"), "exact-copies")
-    rest = _without(docs, copies.where("not kept"))
+    gone = stored(copies.where("not kept").select(F.col("doc_id").alias("gone"), "text_sha256"), "dropped")
+    rest = docs.join(gone, (F.col("doc_id") == F.col("gone")) & (digest == F.col("text_sha256")), "left_anti")
     often = copies.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
     repeated = stored(often.select("doc_id").distinct(), "repeated-rows")
     if repeated.isEmpty():
         return rest
-    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
     once = (rest.join(repeated, "doc_id", "left_semi")
             .select(F.struct(*docs.columns).alias("row"), "doc_id", digest.alias("digest"))
             .dropDuplicates(["doc_id", "digest"]).select("row.*"))
@@ -65,7 +74,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each class of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != class_id"))
+    return _without(docs, near_duplicates(_by_row(docs)).where("doc_id != class_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
