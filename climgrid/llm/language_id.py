@@ -39,37 +39,44 @@ class ContextTrees:
         raw = [_join(texts[x], order)[0] for x in self.languages]
         used = np.flatnonzero(sum(np.bincount(x, minlength=256) for x in raw)[1:]) + 1
         size = len(used) + 2  # symbol 0 parts the texts, the last one stands for unused bytes
-        self.symbol = np.full(256, size - 1, np.int32)
+        self.symbol = np.full(256, size - 1, np.int16)
         self.symbol[0], self.symbol[used] = 0, np.arange(1, len(used) + 1)
         bytes_per_symbol = np.append(np.ones(size - 1), 255 - len(used))
         joined = [self.symbol[x] for x in raw]
         # node 0 is the dead end, 1 the empty context; deeper contexts have higher numbers
         self.child = np.zeros((2, size), np.int32)
         parents, levels = [0, 0], [(1, 2)]
-        at = [np.where(x[order:] > 0, 1, 0) for x in joined]
-        counts = [np.bincount(n * size + x[order:], minlength=2 * size) for n, x in zip(at, joined)]
+        at = [(x[order:] > 0).astype(np.int32) for x in joined]
+        counts = [np.bincount(n * size + x[order:], minlength=2 * size).astype(np.int32) for n, x in zip(at, joined)]
         for depth in range(1, order + 1):
-            keys = [n * size + x[order - depth:len(x) - depth] for n, x in zip(at, joined)]
-            seen = np.bincount(np.concatenate([k[n > 0] for k, n in zip(keys, at)]), minlength=self.child.size)
-            seen[::size] = 0
+            seen = np.zeros(self.child.size, np.int64)
+            for i, x in enumerate(joined):
+                at[i] = at[i] * size + x[order - depth:len(x) - depth]
+                seen += np.bincount(at[i], minlength=len(seen))
+            seen[:size] = seen[::size] = 0
             new = np.flatnonzero(seen >= min_count)
             first = len(parents)
             parents.extend((new // size).tolist())
             levels.append((first, len(parents)))
             self.child = np.concatenate([self.child, np.zeros((len(new), size), np.int32)])
             self.child.reshape(-1)[new] = np.arange(first, len(parents))
-            at = [self.child.reshape(-1)[k].astype(np.int64) for k in keys]
-            deeper = [np.bincount(n * size + x[order:], minlength=len(parents) * size)[first * size:] for n, x in zip(at, joined)]
-            counts = [np.concatenate([c, d]) for c, d in zip(counts, deeper)]
+            for i, x in enumerate(joined):
+                at[i] = self.child.reshape(-1)[at[i]]
+                deeper = np.bincount(at[i] * size + x[order:], minlength=len(parents) * size)[first * size:]
+                counts[i] = np.concatenate([counts[i], deeper.astype(np.int32)])
+        del joined, at
         self.bits = np.zeros((len(parents), size, len(self.languages)), np.float32)
-        for i, own in enumerate(counts):
-            self.bits[:, :, i] = -np.log2(self._probabilities(own.reshape(-1, size), np.array(parents), levels, bytes_per_symbol))
+        for i in range(len(counts)):
+            own, counts[i] = counts[i], None
+            p = self._probabilities(own.reshape(-1, size), np.array(parents), levels, bytes_per_symbol)
+            self.bits[:, :, i] = np.negative(np.log2(p, out=p), out=p)
 
     @staticmethod
     def _probabilities(counts: np.ndarray, parents: np.ndarray, levels: list[tuple[int, int]], weight: np.ndarray) -> np.ndarray:
         """Probability of each byte after each context; ``weight`` is the number of bytes that a symbol stands for."""
-        p = np.full(counts.shape, 1 / 256)
-        for first, last in levels:
+        p = np.full(counts.shape, 1 / 256, np.float32)
+        parts = [(a, min(a + 4096, last)) for first, last in levels for a in range(first, last, 4096)]
+        for first, last in parts:
             c, shorter = counts[first:last], p[parents[first:last]]
             n, distinct = c.sum(1, keepdims=True), (c > 0).sum(1, keepdims=True)
             rest = np.where(c > 0, 0, shorter)
@@ -77,7 +84,7 @@ class ContextTrees:
             escape = np.where(left > 0, distinct / np.maximum(n + distinct, 1), 0)
             own = c / np.maximum(n, 1) * (1 - escape) + escape * rest / np.where(left > 0, left, 1)
             p[first:last] = np.where(n > 0, own, shorter)
-        return np.maximum(p, 1e-12)
+        return np.maximum(p, 1e-12, out=p)
 
     def code_lengths(self, texts: list[bytes], part: int = PART) -> np.ndarray:
         """Bits that each whole text takes in each language: one row per text.
