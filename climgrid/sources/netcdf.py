@@ -146,8 +146,25 @@ def _coordinate(variables: dict[str, Variable], dim: str, names: tuple[str, ...]
     return Variable((dim,), np.arange(length))
 
 
-def _steps(variables: dict[str, Variable]) -> Iterator[dict]:
-    """One row per time step of each data variable."""
+def _number(variable: Variable, name: str) -> float | None:
+    """A numeric attribute, also one written as text; ``ValueError`` if it isn't a number."""
+    value = variable.attributes.get(name)
+    if value is None or isinstance(value, str):
+        return value if value is None else float(value)
+    if len(value) != 1:
+        raise ValueError(f"{name} has {len(value)} values")
+    return float(value[0])
+
+
+def _text(variable: Variable, name: str) -> str | None:
+    value = variable.attributes.get(name)
+    if value is not None and not isinstance(value, str):
+        raise ValueError(f"{name} is not text")
+    return value
+
+
+def _fields(variables: dict[str, Variable]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, list[pa.Array]]]:
+    """Each data variable: what all its time steps share, their offsets and values, and the coordinates of a step's cells."""
     dims = {d for v in variables.values() for d in v.dims}
     for name, variable in variables.items():
         if name in dims or name in DECODE_LAT_DIMS + DECODE_LON_DIMS or variable.values.dtype.kind == "S":
@@ -171,16 +188,17 @@ def _steps(variables: dict[str, Variable]) -> Iterator[dict]:
             shape = [n if d in along.dims else 1 for d, n in zip(own[1:], values.shape[1:])]
             spread = np.broadcast_to(along.values.reshape(shape), values.shape[1:])
             columns[column] = pa.array(spread.ravel().astype(float))
-        number = {a: float(variable.attributes[a][0]) if a in variable.attributes else None
-                  for a in ("scale_factor", "add_offset", "_FillValue")}
-        for offset, grid in zip(np.atleast_1d(time.values).astype(float), values):
-            yield {"var_name": name, "time_units": time.attributes.get("units"),
-                   "calendar": time.attributes.get("calendar", "standard"),
-                   "time_offset": None if np.isnan(offset) else offset,
-                   "scale_factor": number["scale_factor"], "add_offset": number["add_offset"],
-                   "fill_value": number["_FillValue"],
-                   "cells": pa.StructArray.from_arrays(
-                       [*columns.values(), pa.array(grid.ravel().astype(float))], list(CELLS.value_type.names))}
+        shared = {"var_name": name, "time_units": _text(time, "units"), "calendar": _text(time, "calendar") or "standard",
+                  "scale_factor": _number(variable, "scale_factor"), "add_offset": _number(variable, "add_offset"),
+                  "fill_value": _number(variable, "_FillValue")}
+        yield shared, np.atleast_1d(time.values).astype(float), values, list(columns.values())
+
+
+def _steps(shared: dict, offsets: np.ndarray, values: np.ndarray, coordinates: list[pa.Array]) -> Iterator[dict]:
+    """One row per time step of a data variable."""
+    for offset, grid in zip(offsets, values):
+        yield shared | {"time_offset": None if np.isnan(offset) else offset, "cells": pa.StructArray.from_arrays(
+            [*coordinates, pa.array(grid.ravel().astype(float))], list(CELLS.value_type.names))}
 
 
 def _members(path: str, content: bytes) -> Iterator[tuple[str | None, bytes]]:
@@ -210,13 +228,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if content is None:
                     raise ValueError("no content")
                 # every member is parsed before the first row leaves: a broken file gives none
-                members = [(name, parse(data)) for name, data in _members(source["path"] or "", content)]
+                members = [(name, list(_fields(parse(data)))) for name, data in _members(source["path"] or "", content)]
             except (ValueError, IndexError, EOFError, OSError, zlib.error, zipfile.BadZipFile, struct.error) as e:
                 yield _row(source | {"error": f"{type(e).__name__}: {e}"})
                 continue
-            for name, variables in members:
-                for step in _steps(variables):
-                    yield _row(source | {"member": name} | step)
+            for name, fields in members:
+                for field_parts in fields:
+                    for step in _steps(*field_parts):
+                        yield _row(source | {"member": name} | step)
 
 
 def read_steps(files: DataFrame) -> DataFrame:

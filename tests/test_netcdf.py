@@ -71,3 +71,35 @@ def test_every_cut_is_noticed(exported):
     for size in range(len(content)):
         with pytest.raises(ValueError):
             parse(content[:size])
+
+
+def by_hand(**attributes):
+    """A file of two cells put together from the format's description; ``sst`` holds 100 and 200."""
+    number = lambda n: n.to_bytes(4, "big")
+    padded = lambda b: b + b"\0" * (-len(b) % 4)
+    text = lambda s: number(len(s)) + padded(s.encode())
+
+    def attribute(name, value):
+        if isinstance(value, str):
+            return text(name) + number(2) + text(value)
+        return text(name) + number(3) + number(len(value)) + padded(b"".join(v.to_bytes(2, "big") for v in value))
+
+    def header(starts):
+        own = number(12) + number(len(attributes)) + b"".join(attribute(*a) for a in attributes.items()) if attributes else bytes(8)
+        variables = [text(name) + number(len(dims)) + b"".join(map(number, dims)) + (own if name == "sst" else bytes(8))
+                     + number(3) + number(4) + number(start)
+                     for (name, dims), start in zip((("lat", [0]), ("lon", [1]), ("sst", [0, 1])), starts)]
+        return (b"CDF\1" + number(0) + number(10) + number(2) + text("lat") + number(1) + text("lon") + number(2) + bytes(8)
+                + number(11) + number(3) + b"".join(variables))
+
+    at = len(header([0, 0, 0]))
+    short = lambda *values: padded(b"".join(v.to_bytes(2, "big") for v in values))
+    return header([at, at + 4, at + 8]) + short(5) + short(6, 7) + short(100, 200)
+
+
+def test_attributes_of_unexpected_kinds(spark):
+    files = [{}, {"scale_factor": "0.01"}, {"scale_factor": ""}, {"add_offset": [1, 2]}, {"_FillValue": [200]}, {"add_offset": "none"}]
+    steps = read(spark, [(n, "x.nc", by_hand(**a)) for n, a in enumerate(files)])
+    assert {r.store_id for r in steps.where("error is not null").collect()} == {2, 3, 5}
+    got = {(r.store_id, r.lat, r.lon): r.value for r in decoded_steps(steps).collect()}
+    assert got == {(0, 5, 6): 100, (0, 5, 7): 200, (1, 5, 6): 1, (1, 5, 7): 2, (4, 5, 6): 100, (4, 5, 7): None}
