@@ -20,11 +20,11 @@ CURVILINEAR_DIMS = ("y", "x", "nlat", "nlon")
 log = logging.getLogger(__name__)
 
 
-def _read(spark: SparkSession, root: str, chosen: Column, out: str | None) -> DataFrame:
+def _read(spark: SparkSession, root: str, chosen: Column, compressed: bool, out: str | None) -> DataFrame:
     """Decoded cells of the chosen files; the others are listed in the table ``unreadable`` below ``out``."""
-    steps = stored(netcdf.read_steps(read_table(spark, root, "stored_files").where(chosen)), "grid-steps")
+    steps = stored(netcdf.read_steps(read_table(spark, root, "stored_files").where(chosen), compressed), "grid-steps")
     out = out or fresh_output_dir(spark, "grid-files")
-    broken = write_table(steps.where("error is not null").select("store_id", "path", "error"), f"{out}/unreadable")
+    broken = write_table(steps.where("error is not null").select("store_id", "path", "member", "error"), f"{out}/unreadable")
     if n := spark.read.parquet(broken).count():
         log.warning("%d files could not be read, see %s", n, broken)
     return netcdf.decoded_steps(steps)
@@ -37,16 +37,16 @@ def read_netcdf(spark: SparkSession, root: str, out: str | None = None) -> DataF
     with the reason in the Parquet table ``unreadable`` below ``out`` (by default a fresh
     folder in the shared scratch space, named in the log).
     """
-    return _read(spark, root, F.col("path").endswith(".nc"), out).drop("member")
+    return _read(spark, root, F.col("path").endswith(".nc"), False, out).drop("member")
 
 
 def read_compressed_grids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decoded cells of all gzip-compressed grid files and of the monthly members of zip archives.
 
-    ``member`` names the archive's member.  One task reads a file or archive; unreadable ones
-    are listed as in :func:`read_netcdf`.
+    ``member`` names the archive's member.  Files and members are dealt to all tasks one by one,
+    also those of a single archive; unreadable ones are listed as in :func:`read_netcdf`.
     """
-    return _read(spark, root, F.col("path").endswith(".gz") | F.col("path").endswith(".zip"), out)
+    return _read(spark, root, F.col("path").endswith(".gz") | F.col("path").endswith(".zip"), True, out)
 
 
 def write_netcdf(spark: SparkSession, root: str, out: str | None = None, names: dict[str, str] | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Self-describing grid files in the classic NetCDF format (versions 1 and 2), plain or compressed.
 
-A file is read by the task that has its row.  It gives one row per variable and time step,
-whose cells Spark then unfolds: dates and values are decoded by the same column expressions
-as all other cells.
+A file gives one row per variable and time step, whose cells Spark then unfolds: dates and
+values are decoded by the same column expressions as all other cells.  :func:`read_steps` reads
+files whose bytes lie in a table; for files in a folder see :mod:`climgrid.sources.grid_files`.
 """
 
 from __future__ import annotations
@@ -49,6 +49,32 @@ class Variable:
     attributes: dict = field(default_factory=dict)
 
 
+@dataclass
+class Stored:
+    """Where a variable's numbers lie in its file; ``step`` bytes lie between entries of the first dimension."""
+
+    dims: tuple[str, ...]
+    shape: tuple[int, ...]
+    kind: np.dtype
+    start: int
+    step: int
+    attributes: dict
+
+    @property
+    def entry(self) -> int:
+        """Bytes of one entry of the first dimension."""
+        return prod(self.shape[1:]) * self.kind.itemsize
+
+    def view(self, content: bytes, start: int, entries: int) -> np.ndarray:
+        """``entries`` entries of the first dimension, the first of which begins at ``start`` in ``content``."""
+        inner = [prod(self.shape[n + 1:]) * self.kind.itemsize for n in range(1, len(self.shape))]
+        return np.ndarray((entries, *self.shape[1:]), self.kind, content, start, (self.step, *inner))
+
+
+class CutShort(ValueError):
+    """The content ends before the header does."""
+
+
 class _Header:
     """Reads the header's fields one after the other."""
 
@@ -58,14 +84,14 @@ class _Header:
     def number(self, size: int = 4) -> int:
         self.at += size
         if self.at > len(self.content):
-            raise ValueError("cut short in the header")
+            raise CutShort("cut short in the header")
         return int.from_bytes(self.content[self.at - size:self.at], "big")
 
     def padded(self, size: int) -> bytes:
         start = self.at
         self.at += size + -size % 4
         if self.at > len(self.content):
-            raise ValueError("cut short in the header")
+            raise CutShort("cut short in the header")
         return self.content[start:start + size]
 
     def name(self) -> str:
@@ -92,8 +118,12 @@ def _type(code: int) -> np.dtype:
     return np.dtype(TYPES[code])
 
 
-def parse(content: bytes) -> dict[str, Variable]:
-    """All variables of one file; raises ``ValueError`` if it is cut short or not in the format."""
+def layout(content: bytes, length: int) -> dict[str, Stored]:
+    """Where the variables of a file of ``length`` bytes lie, from its beginning.
+
+    Raises :class:`CutShort` if ``content`` ends within the header, and ``ValueError`` if the
+    file is cut short elsewhere or not in the format.
+    """
     if content[:3] != b"CDF" or content[3:4] not in (b"\1", b"\2"):
         raise ValueError("not a classic NetCDF file")
     head, wide = _Header(content), content[3] == 2
@@ -114,23 +144,28 @@ def parse(content: bytes) -> dict[str, Variable]:
     growing = [(size(own, kind), start) for _, own, _, kind, start in declared if own and own[0][1] == 0]
     step = growing[0][0] if len(growing) == 1 else sum(n + -n % 4 for n, _ in growing)
     if records == STREAMING:
-        records = (len(content) - min(start for _, start in growing)) // step if step else 0
+        records = (length - min(start for _, start in growing)) // step if step else 0
     variables = {}
     for name, own, attributes, kind, start in declared:
-        shape, strides = [n for _, n in own], None
-        if own and own[0][1] == 0:
+        shape = [n for _, n in own]
+        if grows := bool(own) and own[0][1] == 0:
             shape[0] = records
-            inner = np.empty(shape[1:], kind).strides if prod(shape[1:]) else (0,) * (len(shape) - 1)
-            strides = (step, *inner)
             end = start + (records - 1) * step + size(own, kind) if records else start
         else:
             end = start + size(own, kind)
-        if end > len(content):
+        if end > length:
             raise ValueError(f"cut short in {name}")
-        variables[name] = Variable(tuple(n for n, _ in own), np.ndarray(shape, kind, content, start, strides), attributes)
+        variables[name] = Stored(tuple(n for n, _ in own), tuple(shape), kind, start,
+                                 step if grows else prod(shape[1:]) * kind.itemsize, attributes)
     return variables
 
 
+def parse(content: bytes) -> dict[str, Variable]:
+    """All variables of one file; raises ``ValueError`` if it is cut short or not in the format."""
+    return {name: Variable(s.dims, s.view(content, s.start, s.shape[0]) if s.dims else np.ndarray((), s.kind, content, s.start),
+                           s.attributes) for name, s in layout(content, len(content)).items()}
+
+
 def _dimension(variables: dict[str, Variable], own: tuple[str, ...], names: tuple[str, ...]) -> str | None:
     """The dimension called by one of ``names``, else the one along which a variable of that name runs."""
     listed = [variables[n].dims[0] for n in names if n in variables and len(variables[n].dims) == 1]
@@ -163,7 +198,7 @@ def _text(variable: Variable, name: str) -> str | None:
     return value
 
 
-def _fields(variables: dict[str, Variable]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, list[pa.Array]]]:
+def data_fields(variables: dict[str, Variable]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, list[pa.Array]]]:
     """Each data variable: what all its time steps share, their offsets and values, and the coordinates of a step's cells."""
     dims = {d for v in variables.values() for d in v.dims}
     for name, variable in variables.items():
@@ -194,67 +229,118 @@ def _fields(variables: dict[str, Variable]) -> Iterator[tuple[dict, np.ndarray,
         yield shared, np.atleast_1d(time.values).astype(float), values, list(columns.values())
 
 
-def _steps(shared: dict, offsets: np.ndarray, values: np.ndarray, coordinates: list[pa.Array]) -> Iterator[dict]:
+def field_steps(shared: dict, offsets: np.ndarray, values: np.ndarray, coordinates: list[pa.Array]) -> Iterator[dict]:
     """One row per time step of a data variable."""
     for offset, grid in zip(offsets, values):
         yield shared | {"time_offset": None if np.isnan(offset) else offset, "cells": pa.StructArray.from_arrays(
             [*coordinates, pa.array(grid.ravel().astype(float))], list(CELLS.value_type.names))}
 
 
-def _members(path: str, content: bytes) -> Iterator[tuple[str | None, bytes]]:
-    """The grid files in ``content``: itself, uncompressed, or the members of an archive."""
-    if path.endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                if not member.is_dir():
-                    yield member.filename, archive.read(member)
-    else:
-        yield None, gzip.decompress(content) if path.endswith(".gz") else content
+def unpack_archives(files: DataFrame) -> DataFrame:
+    """One row per file and per member of a zip archive, spread over all tasks while still compressed.
 
-
-def _row(values: dict) -> pa.RecordBatch:
+    Adds ``member``, ``method`` and ``checksum`` to ``store_id, path, content``; they are null
+    outside archives.  An archive without a readable list of members stays as it is.
+    """
+    schema = pa.schema([("store_id", pa.int64()), ("path", pa.string()), ("member", pa.string()), ("method", pa.int32()),
+                        ("checksum", pa.int64()), ("content", pa.binary())])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for store_id, path, content in zip(*(batch[c] for c in ("store_id", "path", "content"))):
+                whole = [(None, None, None, content.as_py())]
+                if (path.as_py() or "").endswith(".zip") and content.is_valid:
+                    try:
+                        whole = list(_compressed_members(whole[0][-1]))
+                    except (ValueError, OSError, zipfile.BadZipFile, struct.error):
+                        pass  # reading it reports the reason
+                for row in whole:
+                    yield pa.record_batch([pa.array([v], f.type) for v, f in zip((store_id.as_py(), path.as_py(), *row), schema)],
+                                          schema=schema)
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism * 4
+    return files.select("store_id", "path", "content").mapInArrow(
+        unpack, "store_id long, path string, member string, method int, checksum long, content binary",
+    ).repartition(tasks, "store_id", "member")
+
+
+def _compressed_members(content: bytes) -> Iterator[tuple[str, int, int, bytes]]:
+    """Name, compression method, checksum and compressed bytes of each file in a zip archive."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in archive.infolist():
+            if not member.is_dir():
+                names = struct.unpack_from("<HH", content, member.header_offset + 26)  # lengths of name and extra field
+                start = member.header_offset + 30 + sum(names)
+                yield member.filename, member.compress_type, member.CRC, content[start:start + member.compress_size]
+
+
+def _uncompressed(row: dict) -> bytes:
+    content, path = row["content"], row["path"] or ""
+    if content is None:
+        raise ValueError("no content")
+    if row.get("member") is None:
+        if path.endswith(".zip"):
+            zipfile.ZipFile(io.BytesIO(content)).close()
+            raise ValueError("an archive that can't be unpacked")
+        return gzip.decompress(content) if path.endswith(".gz") else content
+    if row["method"] not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        raise ValueError(f"compression method {row['method']} is not supported")
+    data = content if row["method"] == zipfile.ZIP_STORED else zlib.decompress(content, -zlib.MAX_WBITS)
+    if zlib.crc32(data) != row["checksum"]:
+        raise ValueError("damaged member")
+    return data
+
+
+def step_row(values: dict, schema: pa.Schema = STEPS) -> pa.RecordBatch:
+    """One row of ``schema``, whose last column is ``cells``."""
     cells = values.pop("cells", None)
-    columns = [pa.array([values.get(f.name)], f.type) for f in STEPS if f.name != "cells"]
+    columns = [pa.array([values.get(f.name)], f.type) for f in schema if f.name != "cells"]
     nested = pa.nulls(1, CELLS) if cells is None else pa.ListArray.from_arrays([0, len(cells)], cells).cast(CELLS)
-    return pa.record_batch([*columns, nested], schema=STEPS)
+    return pa.record_batch([*columns, nested], schema=schema)
+
+
+#: What reading a broken file can raise.
+BROKEN = (ValueError, IndexError, EOFError, OSError, zlib.error, zipfile.BadZipFile, struct.error)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for n in range(batch.num_rows):
-            source = {"store_id": batch["store_id"][n].as_py(), "path": batch["path"][n].as_py()}
+            row = {c: batch[c][n].as_py() for c in batch.schema.names}
+            source = {c: row.get(c) for c in ("store_id", "path", "member")}
             try:
-                content = batch["content"][n].as_py()
-                if content is None:
-                    raise ValueError("no content")
-                # every member is parsed before the first row leaves: a broken file gives none
-                members = [(name, list(_fields(parse(data)))) for name, data in _members(source["path"] or "", content)]
-            except (ValueError, IndexError, EOFError, OSError, zlib.error, zipfile.BadZipFile, struct.error) as e:
-                yield _row(source | {"error": f"{type(e).__name__}: {e}"})
+                # everything is parsed before the first row leaves: a broken file gives none
+                fields = list(data_fields(parse(_uncompressed(row))))
+            except BROKEN as e:
+                yield step_row(source | {"error": f"{type(e).__name__}: {e}"})
                 continue
-            for name, fields in members:
-                for field_parts in fields:
-                    for step in _steps(*field_parts):
-                        yield _row(source | {"member": name} | step)
+            for parts in fields:
+                for step in field_steps(*parts):
+                    yield step_row(source | step)
 
 
-def read_steps(files: DataFrame) -> DataFrame:
+def read_steps(files: DataFrame, compressed: bool = True) -> DataFrame:
     """Variables of ``files`` (``store_id``, ``path``, ``content``), one row per time step.
 
-    Paths ending in ``.gz`` are decompressed, those in ``.zip`` read member by member.  A file
-    that is missing, cut short or not in the format gives a single row with its ``error``.
+    Paths ending in ``.gz`` are decompressed, those in ``.zip`` read member by member, each by
+    the task it is dealt to.  A file or member that is missing, cut short or not in the format
+    gives a single row with its ``error``.  Without ``compressed``, all files must be plain ones; they
+    are then read where Spark finds them.
     """
-    return files.select("store_id", "path", "content").mapInArrow(_read, STEPS_DDL)
+    rows = unpack_archives(files) if compressed else files.select("store_id", "path", "content")
+    return rows.mapInArrow(_read, STEPS_DDL)
 
 
-def decoded_steps(steps: DataFrame) -> DataFrame:
+def decoded_steps(steps: DataFrame, key: str = "store_id") -> DataFrame:
     """Decoded cells of :func:`read_steps`: ``store_id, member, var_name, time, level, lat, lon, value``.
 
+    ``key`` names the column that tells files apart.
+
     Two-dimensional latitudes and longitudes of curvilinear files are coordinates, not variables.
     """
     dated = with_decoded_time(steps.where("error is null").withColumn("units", parse_time_units(
         F.col("time_units"), F.col("calendar"))))
     packing = ["scale_factor", "add_offset", "fill_value"]
-    cells = dated.select("store_id", "member", "var_name", "time", *packing, F.inline("cells"))
+    cells = dated.select(key, "member", "var_name", "time", *packing, F.inline("cells"))
     value = decode_value(F.col("raw"), *[F.col(c) for c in packing])
-    return cells.select("store_id", "member", "var_name", "time", "level", "lat", "lon", value.alias("value"))
+    return cells.select(key, "member", "var_name", "time", "level", "lat", "lon", value.alias("value"))
