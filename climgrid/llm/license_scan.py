@@ -23,10 +23,26 @@ TEMPLATES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by", "is licensed under a Creative Commons Attribution International License"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution NonCommercial License"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution NoDerivatives License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution NonCommercial ShareAlike License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution NonCommercial NoDerivatives License"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("agpl", "under the terms of the GNU Affero General Public License"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+#: Words that make a notice one of another license than the label's.
+UNLESS = {
+    "cc-by": "noncommercial sharealike noderivatives",
+    "cc-by-nc": "sharealike noderivatives",
+    "cc-by-sa": "noncommercial",
+    "cc-by-nd": "noncommercial",
+    "gpl": "lesser affero",
+}
+
 
 def _template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
@@ -38,11 +54,12 @@ def _windows(tokens: Column, span: int) -> Column:
         F.sequence(F.lit(1), F.greatest(F.size(t) - span, F.lit(1)), F.lit(span)), lambda i: F.slice(t, i, 2 * span)))
 
 
-def _most_shared(window: Column, template: Column, span: int) -> Column:
-    """The most distinct words of ``template`` that stand in any ``span`` consecutive words of ``window``."""
+def _most_shared(window: Column, template: Column, span: Column, unless: Column) -> Column:
+    """The most distinct words of ``template`` in any ``span`` consecutive words of ``window`` that hold none of ``unless``."""
     return F.array_max(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(window) - span + 1, F.lit(1))),
-        lambda i: F.size(F.array_intersect(F.slice(window, i, span), template))))
+        lambda i: bind(F.slice(window, i, span), lambda run: F.when(F.arrays_overlap(run, unless), 0).otherwise(
+            F.size(F.array_intersect(run, template))))))
 
 
 def _places(tokens: Column, phrase: str) -> Column:
@@ -87,12 +104,13 @@ def token_order(texts: DataFrame, vocabulary: set[str]) -> list[str]:
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
-                  phrases: dict[str, str] | None = None) -> DataFrame:
+                  phrases: dict[str, str] | None = None, unless: dict[str, str] | None = None) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the license notices of its whole text.
 
     A text matches a template if some run of its words, wherever lines break, holds at least
-    ``threshold`` of the template's distinct words.  Runs are twice as long as the longest
-    template, which leaves room for names, numbers or comment marks within a notice.  Such
+    ``threshold`` of the template's distinct words.  Runs are twice as long as the
+    template, which leaves room for names, numbers or comment marks within a notice.  A run
+    with a word that ``unless`` gives for the template's label doesn't count.  Such
     pairs are found exactly: overlapping windows hold every run whole, and their tokens are
     put in one global order, rarest first; a match must share a token of the template's
     prefix, be long enough, and have enough tokens left on both sides of the first shared one.
@@ -106,10 +124,10 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
     labels; repeated rows stay separate; other columns are dropped.
     """
     spark = docs.sparkSession
-    phrases = PHRASES if phrases is None else phrases
+    phrases, unless = PHRASES if phrases is None else phrases, UNLESS if unless is None else unless
     texts = docs.select("doc_id", words(ascii_lower(F.coalesce(F.col("text"), F.lit(""))), SEPARATORS).alias("tokens"))
 
-    span = 2 * max(len(_template_words(text)) for _, text in templates)
+    spans = [2 * len(_template_words(text)) for _, text in templates]
     sets = [(label, set(_template_words(text))) for label, text in templates]
     order = token_order(texts, set().union(*(s for _, s in sets)))
     rank = {t: i for i, t in enumerate(order)}
@@ -117,13 +135,14 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
     for number, (label, tokens) in enumerate(sets):
         ordered, need = sorted(tokens, key=rank.get), math.ceil(threshold * len(tokens))
         for at, token in enumerate(ordered[: len(ordered) - need + 1]):
-            index.append((token, number, label, at, need, ordered))
+            index.append((token, number, label, at, need, ordered, spans[number], unless.get(label, "").split()))
             prefixes.add(token)
     index = spark.createDataFrame(
-        index, "token string, template int, label string, at int, need int, template_tokens array<string>")
+        index, "token string, template int, label string, at int, need int, template_tokens array<string>, "
+        "span int, unless array<string>")
 
     in_order, rare = F.array(*[F.lit(t) for t in order]), F.array(*[F.lit(t) for t in sorted(prefixes)])
-    likely = F.filter(_windows(F.col("tokens"), span), lambda w: F.arrays_overlap(w, rare))
+    likely = F.filter(_windows(F.col("tokens"), max(spans)), lambda w: F.arrays_overlap(w, rare))
     candidates = F.filter(
         F.transform(likely, lambda w: F.struct(w.alias("window"), F.array_intersect(in_order, w).alias("block"))),
         lambda c: F.size(c["block"]) >= shortest)
@@ -138,7 +157,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9,
         .join(F.broadcast(index), "token", "left"))
     left = F.least(F.size("template_tokens") - F.col("at"), F.size("block") - F.col("block_at"))
     within = F.size(F.array_intersect("block", "template_tokens"))
-    most = _most_shared(F.col("window"), F.col("template_tokens"), span)
+    most = _most_shared(*map(F.col, ("window", "template_tokens", "span", "unless")))
     matched = shared.withColumn("containment", F.when(
         (F.size("block") >= F.col("need")) & (left >= F.col("need")) & (within >= F.col("need")),
         most / F.size("template_tokens")))

@@ -63,24 +63,26 @@ def text_counts(docs: DataFrame) -> DataFrame:
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             n_repeated(window_hashes(w, REPEAT_WINDOW), REPEAT_WINDOW).cast("long").alias("n_repeat_words"))
 
-    counted = docs.withColumn("_counts", bind(words(text), counts))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return counted.withColumns({n: F.col("_counts")[n] for n in names}).drop("_counts")
+    held = "_counts" + "_" * max(map(len, docs.columns))  # longer than any name of the input
+    return docs.withColumn(held, bind(words(text), counts)).withColumns({n: F.col(held)[n] for n in names}).drop(held)
 
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
     """``rules`` by rejections per second, measured on the first ``sample_rows`` rows Spark reads.
 
-    Each rule is timed by itself on the sample, and the time for reading the sample taken
-    off.  Only one boolean per sampled row reaches the driver.  The order changes how soon a
+    Each rule is timed by itself on the sample.  The counts are computed in every run and their
+    time, like that of reading, is taken off, since all rules share them.  Only one boolean per sampled row reaches the driver.  The order changes how soon a
     bad row is rejected, never whether it is.
     """
+    shared = F.col("n_words") < 0
+
     def measured(column: Column) -> tuple[float, int]:
         began = time.monotonic()
-        rows = docs.select(F.coalesce(column, F.lit(False)).alias("hit")).take(sample_rows)
+        rows = docs.select(F.coalesce(column, F.lit(False)).alias("hit"), shared.alias("shared")).take(sample_rows)
         return time.monotonic() - began, sum(r.hit for r in rows)
 
-    idle = F.length("text") < 0
+    idle = F.lit(False)
     measured(idle)  # the first run also compiles code and opens files
     base, _ = measured(idle)
     worth = {}

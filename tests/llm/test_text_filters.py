@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from climgrid.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
+from climgrid.llm.license_scan import PHRASES, TEMPLATES, UNLESS, scan_licenses
 from climgrid.llm.quality_rules import Rule, default_rules, filter_quality, order_rules, text_counts
 from pyspark.sql import functions as F
 
@@ -43,6 +43,11 @@ def test_rules_reject_junk_and_keep_prose(spark):
     assert kept == {0}
 
 
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, _counts string")
+    assert text_counts(docs).select("_counts", "n_words").first() == ("x", 2)
+
+
 def test_order_prefers_rules_that_reject(spark):
     docs = text_counts(spark.createDataFrame([(i, "a b c") for i in range(50)], "doc_id long, text string"))
     never, always = Rule("never", F.col("n_words") > 5), Rule("always", F.col("n_words") < 5)
@@ -57,12 +62,12 @@ def brute_licenses(text, threshold=0.9):
     places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words))
               if words[i:i + phrase.count(" ") + 1] == phrase.split()]
     scores, notices = {}, [(label, find(template.lower())) for label, template in TEMPLATES]
-    span = 2 * max(len(notice) for _, notice in notices)
-    for i in range(max(1, len(words) - span + 1)):
-        run = set(words[i:i + span])
-        for label, notice in notices:
+    for label, notice in notices:
+        span = 2 * len(notice)
+        for i in range(max(1, len(words) - span + 1)):
+            run = set(words[i:i + span])
             share = len(run & set(notice)) / len(set(notice))
-            if share >= threshold:
+            if share >= threshold and not run & set(UNLESS.get(label, "").split()):
                 scores[label] = max(share, scores.get(label, 0))
     base = {label for _, label in places}
     starts = [i for i, _ in places]
@@ -77,7 +82,7 @@ def test_licenses_match_all_pairs(spark, odd_docs, odd_texts, no_docs):
         "released under the license", " ".join(notices), notices[3].upper(), "Licensed under the Apache License, Version",
         " ".join(reversed(notices[4].split())), "Lİcensed under the MIT Kelvin", "Licensed\nunder the Apache License, Version 2.0"]
     more += ["word " * n + notices[2] + " word" * 70 for n in range(0, 70, 7)]
-    more += ["Released " + "word " * n + "under the MIT License" for n in (26, 27, 28, 60)]
+    more += ["Released " + "word " * n + "under the MIT License" for n in (4, 5, 6, 28, 60)]
     docs = odd_docs.select("doc_id", "text", "label").unionByName(spark.createDataFrame(
         [(100 + i, t, None) for i, t in enumerate(more)], "doc_id long, text string, label int"))
     got = {r.doc_id: tuple(r)[1:] for r in scan_licenses(docs).collect()}
@@ -99,3 +104,20 @@ def test_licenses_of_wrapped_notices(spark):
     rows = [(0, mit), (1, bsd), (2, "Some text.\n" * 50 + mit + "\n" + bsd), (3, scattered), (4, " ".join(common))]
     got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {0: "mit", 1: "bsd", 2: "bsd,mit", 3: "", 4: "unlicense"}
+
+
+def test_variants_of_licenses(spark):
+    """Restricted variants have labels of their own, and scattered words are no notice."""
+    under = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        under.format(""): "cc-by", under.format("-NonCommercial"): "cc-by-nc", under.format("-ShareAlike"): "cc-by-sa",
+        under.format("-NoDerivatives"): "cc-by-nd", under.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        under.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        "You can change it under the terms of the GNU Lesser General Public License.": "gpl,lgpl",
+        "You can change it under the terms of the GNU Affero General Public License.": "agpl,gpl",
+        "It is licensed under the GNU General Public License, version 3.": "gpl",
+        "A letter released by the press office says that under the contract MIT needs a license to build": "",
+        under.format("-NonCommercial") + " word" * 40 + " " + under.format(""): "cc-by,cc-by-nc",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
