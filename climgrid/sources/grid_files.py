@@ -3,7 +3,8 @@
 ``spark.read.format("netcdf").load(folder)`` gives one row per variable and time step.  A plain file
 is cut into slabs of time steps by its size alone, so planning opens no file; each task reads the
 header, the time axis and then only its own steps.  Conditions on ``day`` reach the tasks, which
-skip the steps outside.  A gzip file is one task, and so is each member of a zip archive.
+skip the steps outside.  A gzip file is never cut, and a large archive is cut into its members.
+Small files share tasks, so a folder of many files needs few of them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -29,6 +31,8 @@ from climgrid.sources import netcdf
 from climgrid.sources.fetch import open_filesystem
 
 SLAB_BYTES = 64 << 20
+#: Files share tasks only if there are more of them than this; opening one costs about as much as reading ``OPENING`` bytes.
+TASKS, OPENING = 256, 64 << 10
 HEADER_BYTES = 64 << 10
 SCHEMA = pa.schema([("path", pa.string()), ("day", pa.string()), *[f for f in netcdf.STEPS if f.name not in ("store_id", "path")]])
 DDL = netcdf.STEPS_DDL.replace("store_id long, path string", "path string, day string")
@@ -61,15 +65,47 @@ def days(offsets: np.ndarray, units: str | None, calendar: str) -> list[str | No
 
 
 @dataclass
-class Slab(InputPartition):
-    """Part ``part`` of ``parts`` of a file's time steps, or one member of an archive."""
+class Slab:
+    """Part ``part`` of ``parts`` of a file's time steps, or one member of an archive or all of them."""
 
     path: str
+    size: int
     member: str | None = None
     part: int = 0
     parts: int = 1
 
 
+@dataclass
+class Slabs(InputPartition):
+    """What one task reads."""
+
+    slabs: list[Slab]
+
+
+def _members(fs: pafs.FileSystem, archive: Slab) -> list[Slab]:
+    """The members of an archive, or the archive itself if it can't be opened: reading it reports the reason."""
+    try:
+        with fs.open_input_file(archive.path) as file, zipfile.ZipFile(file) as opened:
+            return [Slab(archive.path, m.compress_size, m.filename) for m in opened.infolist() if not m.is_dir()]
+    except netcdf.BROKEN:
+        return [archive]
+
+
+def _dealt(slabs: list[Slab], most: int) -> list[Slabs]:
+    """Deals slabs out to tasks that read up to ``most`` bytes each, or less if that gives too few tasks."""
+    if len(slabs) <= TASKS:
+        return [Slabs([s]) for s in slabs]
+    share = min(most, sum(s.size + OPENING for s in slabs) / TASKS)
+    dealt, held = [Slabs([])], 0.0
+    for slab in slabs:
+        if dealt[-1].slabs and held + slab.size + OPENING > share:
+            dealt.append(Slabs([]))
+            held = 0.0
+        dealt[-1].slabs.append(slab)
+        held += slab.size + OPENING
+    return dealt
+
+
 def _layout(file: pa.NativeFile) -> dict[str, netcdf.Stored]:
     """Reads as much of the file's beginning as its header needs."""
     length, size = file.size(), HEADER_BYTES
@@ -149,9 +185,7 @@ class GridFileReader(DataSourceReader):
                 self.wanted.append(condition)
             yield condition
 
-    def partitions(self) -> list[Slab]:
-        import pyarrow.fs as pafs
-
+    def partitions(self) -> list[Slabs]:
         fs, root = open_filesystem(self.path)
         found = fs.get_file_info(root)
         if found.type == pafs.FileType.NotFound:
@@ -161,23 +195,25 @@ class GridFileReader(DataSourceReader):
 
         def slabs(info: pafs.FileInfo) -> list[Slab]:
             if info.path.endswith(".zip"):
-                try:
-                    with fs.open_input_file(info.path) as file, zipfile.ZipFile(file) as archive:
-                        return [Slab(info.path, m.filename) for m in archive.infolist() if not m.is_dir()]
-                except netcdf.BROKEN:
-                    return [Slab(info.path)]  # reading it reports the reason
+                whole = Slab(info.path, info.size)
+                return _members(fs, whole) if len(files) <= TASKS or info.size > self.slab_bytes else [whole]
             parts = 1 if info.path.endswith(".gz") else max(1, -(-info.size // self.slab_bytes))
-            return [Slab(info.path, None, part, parts) for part in range(parts)]
+            return [Slab(info.path, info.size // parts, None, part, parts) for part in range(parts)]
 
         with ThreadPoolExecutor(32) as pool:
-            return [slab for own in pool.map(slabs, files) for slab in own]
+            return _dealt([slab for own in pool.map(slabs, files) for slab in own], self.slab_bytes)
 
-    def read(self, partition: Slab) -> Iterator[pa.RecordBatch]:
-        source = {"path": partition.path, "member": partition.member}
+    def read(self, partition: Slabs) -> Iterator[pa.RecordBatch]:
+        fs, _ = open_filesystem(self.path)
+        slabs = (m for s in partition.slabs for m in (_members(fs, s) if s.path.endswith(".zip") and s.member is None else [s]))
+        return netcdf.joined(step for slab in slabs for step in self._steps(fs, slab))
+
+    def _steps(self, fs: pafs.FileSystem, slab: Slab) -> Iterator[pa.RecordBatch]:
+        source = {"path": slab.path, "member": slab.member}
         try:
-            fields = list(netcdf.data_fields(self._variables(partition)))
+            fields = list(netcdf.data_fields(self._variables(fs, slab)))
         except netcdf.BROKEN as e:
-            if partition.part == 0:  # once per file
+            if slab.part == 0:  # once per file
                 yield netcdf.step_row(source | {"error": f"{type(e).__name__}: {e}"}, SCHEMA)
             return
         for shared, offsets, values, coordinates in fields:
@@ -185,8 +221,7 @@ class GridFileReader(DataSourceReader):
             for day, step in zip(dates, netcdf.field_steps(shared, offsets, values, coordinates)):
                 yield netcdf.step_row(source | {"day": day} | step, SCHEMA)
 
-    def _variables(self, slab: Slab) -> dict[str, netcdf.Variable]:
-        fs, _ = open_filesystem(self.path)
+    def _variables(self, fs: pafs.FileSystem, slab: Slab) -> dict[str, netcdf.Variable]:
         with fs.open_input_file(slab.path) as file:
             if slab.path.endswith(".zip"):
                 with zipfile.ZipFile(file) as archive:

@@ -103,3 +103,26 @@ def test_compressed_and_broken_files(spark, folder, tmp_path):
     assert counts == {("x.nc.gz", None, False): 24, ("year.zip", "jan.nc", False): 24, ("year.zip", "feb.nc", True): 1,
                       ("cut.nc", None, True): 1, ("cut.zip", None, True): 1}
     assert len(GridFileReader({"path": str(tmp_path)}).partitions()) == 5
+
+
+def test_many_small_files_share_tasks(folder, tmp_path):
+    content = next(folder[1].rglob("sst*.nc")).read_bytes()
+    for n in range(600):
+        (tmp_path / f"{n}.nc").write_bytes(content)
+    tasks = GridFileReader({"path": str(tmp_path)}).partitions()
+    assert 200 <= len(tasks) <= 300
+    assert len({s.path for t in tasks for s in t.slabs}) == 600
+
+
+def test_small_archives_are_unpacked_by_the_task_that_reads_them(folder, tmp_path, monkeypatch):
+    content = next(folder[1].rglob("sst*.nc")).read_bytes()
+    for year in range(8):
+        with zipfile.ZipFile(tmp_path / f"{year}.zip", "w") as archive:
+            archive.writestr("jan.nc", content)
+            archive.writestr("feb.nc", content)
+    monkeypatch.setattr("climgrid.sources.grid_files.TASKS", 3)
+    reader = GridFileReader({"path": str(tmp_path)})
+    tasks = reader.partitions()
+    assert len(tasks) <= 4 and {s.member for t in tasks for s in t.slabs} == {None}
+    rows = [r for t in tasks for batch in reader.read(t) for r in batch.select(["path", "member"]).to_pylist()]
+    assert len(rows) == 8 * 2 * 24 and {r["member"] for r in rows} == {"jan.nc", "feb.nc"}
