@@ -15,5 +15,5 @@ def read_zarr(stores: DataFrame, first: str | None = None, last: str | None = No
     the chunks that hold such days are opened; fields without a time axis stay.
     """
     wanted = None if first is None and last is None else zarr.between(first or "0001-01-01", last or "9999-12-31")
-    cells = zarr.read_chunks(stored(zarr.list_chunks(stores), "chunks"), wanted)
-    return cells.join(stores, "store").select("file_id", "var_name", *zarr.DATES, "t_index", "y", "x", "lat", "lon", "value")
+    chunks = stored(zarr.list_chunks(stores), "chunks").join(stores.select("file_id", "store"), "store")
+    return zarr.read_chunks(chunks, wanted, ("file_id",)).select("file_id", "var_name", *zarr.DATES, "t_index", "y", "x", "lat", "lon", "value")

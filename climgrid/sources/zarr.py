@@ -13,7 +13,7 @@ import itertools
 import json
 import lzma
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -137,17 +137,19 @@ def between(first: str, last: str) -> Column:
     return own.isNull() | own.between(number(first), number(last))
 
 
-def read_chunks(chunks: DataFrame, wanted: Column | None = None) -> DataFrame:
+def read_chunks(chunks: DataFrame, wanted: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Decoded cells of the chunks: ``store, var_name``, date, positions, coordinates and ``value``.
 
     ``wanted`` is a condition on ``step``, such as :func:`between`; chunks without a wanted
-    step aren't opened.
+    step aren't opened.  ``keep`` names further columns of ``chunks`` that their cells get: joined to
+    the cells later, they would make Spark guess the size of cells that no task has read yet.
     """
     if wanted is not None:
         rest = [c for c in chunks.columns if c != "steps"]
         chunks = chunks.select(*rest, F.explode("steps").alias("step")).where(wanted).groupBy(*rest).agg(
             F.sort_array(F.collect_list("step")).alias("steps"))
     fields = [f.split()[0] for f in CELLS.split(", ")]
+    kept = "".join(f", {c} {chunks.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,12 +168,15 @@ def read_chunks(chunks: DataFrame, wanted: Column | None = None) -> DataFrame:
                         "t_index": None if t is None else row["first"][0] + t}
                     each = {"y": y + row["first"][2], "x": x + row["first"][3], "level": pa.array(level[k], from_pandas=True),
                             "lat": lat[y], "lon": lon[x], "raw": values[t or 0].ravel()}
-                    yield pa.record_batch([pa.array(each[f]) if f in each else pa.array([same[f]] * len(k), TYPES[f]) for f in fields],
-                                          names=fields).cast(pa.schema([(f, TYPES[f]) for f in fields]))
+                    cells = pa.record_batch([pa.array(each[f]) if f in each else pa.array([same[f]] * len(k), TYPES[f]) for f in fields],
+                                            names=fields).cast(pa.schema([(f, TYPES[f]) for f in fields]))
+                    for c in keep:
+                        cells = cells.append_column(c, pa.array([row[c]] * len(k), batch.schema.field(c).type))
+                    yield cells
 
     tasks = chunks.sparkSession.sparkContext.defaultParallelism * 4
-    cells = chunks.repartition(tasks, "store", "path").mapInArrow(run, CELLS)
-    return cells.select(*[f for f in fields if f not in ("raw", *PACKING)], decode_value(*map(F.col, ("raw", *PACKING))).alias("value"))
+    cells = chunks.repartition(tasks, "store", "path").mapInArrow(run, CELLS + kept)
+    return cells.select(*keep, *[f for f in fields if f not in ("raw", *PACKING)], decode_value(*map(F.col, ("raw", *PACKING))).alias("value"))
 
 
 TYPES = {f.split()[0]: {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}[f.split()[1]] for f in CELLS.split(", ")}

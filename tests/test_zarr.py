@@ -48,3 +48,6 @@ def test_store_reads_back(spark, tmp_path, compress):
         late.write_bytes(b"not opened")
     early = {tuple(r) for r in read_zarr(stores, "2000-01-01", "2000-02-30").collect()}
     assert early == {r for r in expected if r[5] is None or r[5] < 2}
+
+    plan = read_zarr(stores)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan.split("MapInArrow")[0]  # cells of unknown size aren't sent to the driver
