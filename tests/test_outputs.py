@@ -57,3 +57,26 @@ def test_validation_splits_the_cells(spark, odd, tmp_path):
     accepted = spark.read.parquet(str(tmp_path / "accepted")).count()
     assert rejected > 0
     assert accepted + rejected == spark.read.parquet(f"{odd}/grid_values.parquet").count()
+
+
+def test_unclustered_table_is_written_without_a_sort(spark, tmp_path):
+    from climgrid.sinks.tables import OPEN_FILES, write_table
+
+    before = spark.conf.get(OPEN_FILES)
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "id % 3 as part")
+    back = spark.read.parquet(write_table(rows, str(tmp_path / "t"), ("part",), clustered=False))
+    assert sorted(map(tuple, back.collect())) == [(n, n % 3) for n in range(100)]
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 3 and spark.conf.get(OPEN_FILES) == before
+
+
+def test_only_rows_of_files_with_repeats_are_compared_whole(spark):
+    from climgrid.sources.decode import validate
+
+    cells = spark.createDataFrame([(1, 0, 0, 0, 0, 1.0, 5.0, 5.0), (1, 1, 0, 0, 0, 2.0, 5.0, 5.0), (2, 0, 0, 0, 0, 1.0, 5.0, 5.0),
+                                   (2, 0, 0, 0, 0, 1.0, 5.0, 5.0), (2, 0, 0, 0, 1, 1.0, 95.0, 5.0), (3, 0, 0, 0, 0, 1.0, 5.0, 5.0)],
+                                  "file_id long, t_index int, level_index int, y int, x int, time_offset double, lat double, lon double")
+    meta, kept = spark.createDataFrame([(1, True), (2, True)], "file_id long, has_time boolean"), []
+    accepted, rejected = validate(cells, meta, lambda d: kept.append(d) or d)
+    assert sorted((r.file_id, r.t_index) for r in accepted.collect()) == [(1, 0), (1, 1), (2, 0)]
+    assert sorted((r.file_id, r.rule) for r in rejected.collect()) == [(2, "bad_lat"), (2, "exact_duplicate"), (3, "no_file")]
+    assert {r.file_id for r in kept[1].collect()} == {2}
