@@ -20,6 +20,10 @@ from climgrid.llm.text import ascii_lower
 from climgrid.session import fresh_output_dir, stored
 
 
+#: Marks for the keys of dropped rows: 4 MB in all, sent to every task.
+MARKS = 1 << 25
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -29,14 +33,29 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.select(_row_key().alias("doc_id"), "text")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose identifier by :func:`_by_row` is the ``doc_id`` of one in ``dropped``.
+def _apart(docs: DataFrame, keys: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose ``key`` is surely not in the column ``key`` of ``keys``, and the others.
 
-    The identifiers are written first: Spark then knows their size when it plans the join,
-    and need not shuffle the texts if they are few.
+    Each key sets one of a fixed number of bits, which every task gets.  So only the second
+    part, about as large as ``keys``, needs to be joined, and the other texts stay where they are.
     """
-    gone = stored(dropped.select(F.col("doc_id").alias("gone")), "dropped")
-    return docs.join(gone, _row_key() == F.col("gone"), "left_anti")
+    def mark(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(MARKS))
+
+    bits = keys.select(mark(F.col("key")).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    place = F.bitmap_bit_position(mark(key))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    placed = docs.join(F.broadcast(bits), F.bitmap_bucket_number(mark(key)) == F.col("bucket"), "left")
+    return placed.where(~marked).select(docs.columns), placed.where(marked).select(docs.columns)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose identifier by :func:`_by_row` is the ``doc_id`` of one in ``dropped``."""
+    gone = stored(dropped.select(F.col("doc_id").alias("key")), "dropped")
+    rest, doubtful = _apart(docs, gone, _row_key())
+    return rest.unionByName(doubtful.join(gone, _row_key() == F.col("key"), "left_anti"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,8 +79,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Keeps one row of each group of equal texts, also if the row that stays occurs several times."""
     digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
     copies = stored(exact_duplicates(docs).where("group_size > 1"), "exact-copies")
-    gone = stored(copies.where("not kept").select(F.col("doc_id").alias("gone"), "text_sha256"), "dropped")
-    rest = docs.join(gone, (F.col("doc_id") == F.col("gone")) & (digest == F.col("text_sha256")), "left_anti")
+    gone = stored(copies.where("not kept").select(F.col("doc_id").alias("key"), "text_sha256"), "dropped")
+    single, doubtful = _apart(docs, gone, F.col("doc_id"))
+    rest = single.unionByName(
+        doubtful.join(gone, (F.col("doc_id") == F.col("key")) & (digest == F.col("text_sha256")), "left_anti"))
     often = copies.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
     repeated = stored(often.select("doc_id").distinct(), "repeated-rows")
     if repeated.isEmpty():

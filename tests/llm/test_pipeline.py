@@ -1,5 +1,7 @@
 """The corpus pipeline from raw documents to packed sequences."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -43,3 +45,11 @@ def test_texts_that_share_an_identifier_are_judged_one_by_one(spark, tmp_path):
     assert sorted(map(tuple, kept.collect())) == sorted(r for r in rows if r[1] != "12 34")
     once = corpus_pipeline.drop_exact_copies(spark, kept, str(tmp_path))
     assert sorted(map(tuple, once.collect())) == [(1, good, "en"), (2, other, "en")]
+
+
+def test_texts_that_stay_are_not_shuffled(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    dropped = corpus_pipeline._by_row(docs.where("doc_id % 10 = 0"))
+    rest, doubtful = corpus_pipeline._apart(docs, dropped.select(F.col("doc_id").alias("key")), corpus_pipeline._row_key())
+    assert 200 <= doubtful.count() < 210 and rest.count() + doubtful.count() == 2000
+    assert {r.doc_id for r in corpus_pipeline._without(docs, dropped).collect()} == {n for n in range(2000) if n % 10}
