@@ -16,6 +16,14 @@ from climgrid.sources.fetch import open_filesystem
 from climgrid.sources.netcdf import ATTRIBUTES, DIMENSIONS, VARIABLES
 
 FILE = ["product", "var_name", "year", "layered", "curvilinear"]
+CELL = ["level", "lat", "lon", "value"]
+#: Cells of one time step, or without ``second`` the file's coordinates and ``steps``, as one task saw them.
+PIECE = pa.schema([("product", pa.string()), ("var_name", pa.string()), ("year", pa.int32()), ("layered", pa.bool_()),
+                   ("curvilinear", pa.bool_()), ("second", pa.float64()), *[(c, pa.list_(pa.float64())) for c in [*CELL, "steps"]]])
+PIECE_COLUMNS = ("product string, var_name string, year int, layered boolean, curvilinear boolean, second double, "
+                 "level array<double>, lat array<double>, lon array<double>, value array<double>, steps array<double>")
+#: Coordinates that a task remembers before it hands them on.
+REMEMBERED = 4_000_000
 TIME_UNITS = "seconds since 1970-01-01 00:00:00"
 MANIFEST = pa.schema([("path", pa.string()), ("product", pa.string()), ("var_name", pa.string()),
                       ("year", pa.int32()), ("n_steps", pa.int64()), ("n_bytes", pa.int64())])
@@ -65,31 +73,85 @@ def _numbers(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(float)
 
 
-def _write_file(path: str, name: str, steps: Iterator[dict]) -> tuple[int, int]:
-    """Writes one file step by step under another name and renames it; returns its steps and bytes."""
+def _coordinates(levels: np.ndarray, lats: np.ndarray, lons: np.ndarray, curvilinear: bool) -> dict[str, np.ndarray]:
+    """Distinct coordinates in ascending order: of the axes, or as complex numbers of the single points."""
+    level = {"level": np.unique(levels[~np.isnan(levels)])}
+    return level | ({"cell": np.unique(lats + 1j * lons)} if curvilinear else {"lat": np.unique(lats), "lon": np.unique(lons)})
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the cells of a time step that lie together, and adds the coordinates of each file once."""
+    seen: dict[tuple, dict[str, list[np.ndarray]]] = {}
+
+    def merged() -> int:
+        for axes in seen.values():
+            axes.update({c: [np.unique(np.concatenate(parts))] for c, parts in axes.items()})
+        return sum(len(parts[0]) for axes in seen.values() for parts in axes.values())
+
+    def coordinates() -> Iterator[pa.RecordBatch]:
+        merged()
+        for file, axes in seen.items():
+            own = {c: parts[0] for c, parts in axes.items()}
+            if "cell" in own:
+                own |= {"lat": own["cell"].real, "lon": own["cell"].imag}
+            yield pa.record_batch([pa.array([v], f.type) for v, f in zip(
+                (*file, None, own["level"], own["lat"], own["lon"], None, own["steps"]), PIECE)], schema=PIECE)
+        seen.clear()
+
+    size = 0
+    for batch in batches:
+        steps = pa.Table.from_batches([batch]).group_by([*FILE, "second"], use_threads=False).aggregate([(c, "list") for c in CELL])
+        steps = steps.rename_columns([c.removesuffix("_list") for c in steps.column_names])
+        steps = steps.append_column("steps", pa.nulls(len(steps), PIECE.field("steps").type)).select(PIECE.names).cast(PIECE)
+        yield from steps.to_batches()
+        for n in range(len(steps)):
+            file = tuple(steps[c][n].as_py() for c in FILE)
+            axes = _coordinates(*(_numbers(steps[c][n].values) for c in CELL[:3]), file[-1]) | {"steps": np.array([steps["second"][n].as_py()])}
+            for c, values in axes.items():
+                seen.setdefault(file, {}).setdefault(c, []).append(values)
+                size += len(values)
+        if size > REMEMBERED:
+            size = merged()
+            if size > REMEMBERED // 2:
+                yield from coordinates()
+                size = 0
+    yield from coordinates()
+
+
+def _write_file(path: str, name: str, layered: bool, curvilinear: bool, pieces: Iterator[dict]) -> tuple[int, int]:
+    """Writes one file step by step under another name and renames it; returns its steps and bytes.
+
+    The pieces with the file's coordinates come first, the others in the order of time.
+    """
     fs, target = open_filesystem(path)
     fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
     draft, n_steps = f"{target}.{uuid.uuid4().hex}", 0
+
+    def joined(own: list[dict], column: str) -> np.ndarray:
+        return np.concatenate([_numbers(piece[column].values) for piece in own])
+
     with fs.open_output_stream(draft) as out:
-        for step in steps:
-            if not n_steps:
-                axes = {"level": _numbers(step["levels"].values)} if step["layered"].as_py() else {}
-                points = step["points"].values
-                if curvilinear := step["curvilinear"].as_py():
-                    axes |= {c: _numbers(points.field(c)) for c in ("lat", "lon")}
-                    mesh = axes["lat"] + 1j * axes["lon"]
-                else:
-                    axes |= {"lat": _numbers(step["lats"].values), "lon": _numbers(step["lons"].values)}
-                along = {c: "cell" if curvilinear and c != "level" else c for c in axes}
-                grid = tuple(dict.fromkeys(along.values()))
-                shape = [len(axes["lat" if d == "cell" else d]) for d in grid]
-                out.write(header(name, step["n_steps"].as_py(), axes, grid, along))
-            cells = {c: _numbers(step["cells"].values.field(c)) for c in ("level", "lat", "lon", "value")}
-            at = [np.searchsorted(mesh, cells["lat"] + 1j * cells["lon"]) if d == "cell"
-                  else np.searchsorted(axes[d], cells[d]) for d in grid]
-            values = np.full(shape, np.nan, ">f8")
-            values[tuple(at)] = cells["value"]
-            out.write(np.array(step["seconds"].as_py(), ">f8").tobytes() + values.tobytes())
+        for second, own in groupby(pieces, lambda piece: piece["second"].as_py()):
+            own = list(own)
+            levels, lats, lons = (joined(own, c) for c in CELL[:3])
+            if second is None:
+                axes = _coordinates(levels, lats, lons, curvilinear)
+                if not layered:
+                    del axes["level"]
+                shape = [len(v) for v in axes.values()]
+                written = {c: v for c, v in axes.items() if c != "cell"}
+                if curvilinear:
+                    written |= {"lat": axes["cell"].real, "lon": axes["cell"].imag}
+                along = {c: "cell" if curvilinear and c != "level" else c for c in written}
+                out.write(header(name, len(np.unique(joined(own, "steps"))), written, tuple(axes), along))
+                continue
+            cells = {"level": levels, "lat": lats, "lon": lons} | ({"cell": lats + 1j * lons} if curvilinear else {})
+            at = np.ravel_multi_index([np.searchsorted(v, cells[c]) for c, v in axes.items()], shape)
+            known = np.concatenate([piece["value"].values.is_valid().to_numpy(zero_copy_only=False) for piece in own])
+            total = np.bincount(at[known], joined(own, "value")[known], int(np.prod(shape)))
+            count = np.bincount(at[known], minlength=len(total))
+            values = np.divide(total, count, out=np.full(len(total), np.nan), where=count > 0)
+            out.write(np.array(second, ">f8").tobytes() + values.astype(">f8").tobytes())
             n_steps += 1
         size = out.tell()
     fs.move(draft, target)
@@ -103,28 +165,22 @@ def write_netcdf(fields: DataFrame, folder: str, names: Mapping[str, str] | None
     latitude and longitude belong to single cells instead of axes).  ``names`` gives variables
     another name in the files.  Cells that occur more than once at a time are averaged, cells
     that a time step lacks are missing.  A task writes a file one time step after the other,
-    so it holds a single step's grid, however long the year is.  Undated rows are left out.
+    so it holds a single step's grid, however long the year is.  Cells are shuffled once, many
+    to a row.  Undated rows are left out.
     """
-    keys = [*FILE, "time"]
-    cells = stored(fields.where("time is not null").select(
+    second = F.unix_micros(F.col("time").cast("timestamp")) / 1_000_000
+    cells = fields.where("time is not null").select(
         "product", "var_name", F.year("time").alias("year"), F.col("level").isNotNull().alias("layered"), "curvilinear",
-        "time", "level", "lat", "lon", "value").groupBy(*keys, "level", "lat", "lon").agg(F.avg("value").alias("value")), "export")
-    flat = F.when(~F.col("curvilinear"), F.col("lat")), F.when(~F.col("curvilinear"), F.col("lon"))
-    axes = cells.groupBy(*FILE).agg(
-        F.count_distinct("time").alias("n_steps"), F.array_sort(F.collect_set("level")).alias("levels"),
-        F.array_sort(F.collect_set(flat[0])).alias("lats"), F.array_sort(F.collect_set(flat[1])).alias("lons"),
-        F.array_sort(F.collect_set(F.when(F.col("curvilinear"), F.struct("lat", "lon")))).alias("points"))
-    steps = cells.groupBy(*keys).agg(F.collect_list(F.struct("level", "lat", "lon", "value")).alias("cells"))
-    seconds = F.unix_micros(F.col("time").cast("timestamp")) / 1_000_000
-    ordered = steps.join(axes, FILE).withColumn("seconds", seconds).repartition(*FILE).sortWithinPartitions(*keys).drop("time")
+        second.alias("second"), *[F.col(c).cast("double").alias(c) for c in CELL])
+    pieces = cells.mapInArrow(_pack, PIECE_COLUMNS).repartition(*FILE).sortWithinPartitions(*FILE, "second")
     names = dict(names or {})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ({c: batch[c][n] for c in batch.schema.names} for batch in batches for n in range(batch.num_rows))
-        for (product, var_name, year, layered, _), own in groupby(rows, lambda r: tuple(r[k].as_py() for k in FILE)):
+        for (product, var_name, year, layered, curvilinear), own in groupby(rows, lambda r: tuple(r[k].as_py() for k in FILE)):
             name = names.get(var_name, var_name)
             path = f"{folder}/{product}/{name}{'_levels' if layered else ''}_{year}.nc"
-            yield pa.record_batch([[v] for v in (path, product, var_name, year, *_write_file(path, name, own))], schema=MANIFEST)
+            yield pa.record_batch([[v] for v in (path, product, var_name, year, *_write_file(path, name, layered, curvilinear, own))], schema=MANIFEST)
 
-    return stored(ordered.mapInArrow(write, "path string, product string, var_name string, year int, n_steps long, n_bytes long"),
+    return stored(pieces.mapInArrow(write, "path string, product string, var_name string, year int, n_steps long, n_bytes long"),
                   "exported")

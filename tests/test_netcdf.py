@@ -4,10 +4,11 @@ import gzip
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from climgrid.sinks.netcdf import write_netcdf
+from climgrid.sinks.netcdf import _pack, write_netcdf
 from climgrid.sources.netcdf import decoded_steps, parse, read_steps
 
 FIELDS = ("product string, var_name string, time string, level double, lat double, lon double, "
@@ -44,6 +45,28 @@ def test_round_trip(spark, exported):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_repeated_cells_are_averaged_and_missing_ones_stay_missing(spark, tmp_path):
+    rows = [("a", "sst", "2001-01-01", None, 0.0, lon, value, curvilinear) for curvilinear in (False, True)
+            for lon, value in ((10.0, 1.0), (20.0, None), (10.0, 4.0), (10.0, None))]
+    rows += [("a", "sst", "2001-01-02", None, 1.0, 20.0, 7.0, False)]
+    for own in (rows[:4] + rows[8:], rows[4:8]):
+        fields = spark.createDataFrame(own, FIELDS).withColumn("time", F.col("time").cast("timestamp_ntz")).repartition(4)
+        files = write_netcdf(fields, f"{tmp_path}/{len(own)}").collect()
+        got = {(r.time.day, r.lat, r.lon): r.value for r in decoded_steps(read(spark, contents(files))).collect()}
+        assert {k: v for k, v in got.items() if v is not None} == {(1, 0.0, 10.0): 2.5} | ({(2, 1.0, 20.0): 7.0} if len(own) > 4 else {})
+        assert len(got) == (8 if len(own) > 4 else 2)
+
+
+def test_cells_are_shuffled_many_to_a_row():
+    n = 9_000
+    cells = {"product": ["a"] * n, "var_name": ["sst"] * n, "year": pa.array([2001] * n, pa.int32()), "layered": [False] * n,
+             "curvilinear": [True] * n, "second": [float(i % 3) for i in range(n)], "level": pa.nulls(n, pa.float64()),
+             "lat": [float(i // 3) for i in range(n)], "lon": [1.0] * n, "value": [0.5] * n}
+    rows = pa.Table.from_batches(_pack(iter([pa.record_batch(cells)] * 2))).to_pylist()
+    assert [len(r["value"]) for r in rows if r["second"] is not None] == [3_000] * 6
+    assert [(len(r["lat"]), r["steps"]) for r in rows if r["second"] is None] == [(3_000, [0.0, 1.0, 2.0])]
+
+
 def test_compressed_files(spark, exported):
     _, path, content = contents(exported[1])[0]
     archive = io.BytesIO()
