@@ -1,5 +1,7 @@
 """Catalog search, variable lookup, finished outputs and target grids on small tables worked out by hand."""
 
+import pytest
+
 from climgrid.operators.regrid import make_grid
 from climgrid.operators.temporal import calendar_360_to_365
 from climgrid.plans import catalog, downloads
@@ -54,3 +56,23 @@ def test_a_year_of_360_days_is_stretched(spark):
     got = {r[1]: r[-1] for r in calendar_360_to_365(days, ("store",)).collect()}
     assert len(got) == 365 and got[1] is None and got[365] == 3600
     assert all(abs(got[d] - 10 * d * 360 / 365) < 1e-9 for d in range(2, 366))
+
+
+def test_gaps_in_a_year_of_360_days_stay_gaps(spark):
+    # day 10 is there without a value, 11 comes twice, 0 and 361 don't exist, and the last series has no name
+    rows = [("s", d, v) for d, v in ((72, 5.0), (73, 7.0), (10, None), (11, 1.0), (11, 3.0), (12, 4.0), (360, 9.0), (0, 8.0), (361, 8.0))]
+    rows += [("empty", None, 1.0), ("late", 361, 1.0), (None, 72, 1.0)]
+    days = spark.createDataFrame(rows, "store string, day360 int, value double")
+    got = calendar_360_to_365(days, ("store",)).collect()
+    assert sorted((str(r.store), r.day) for r in got) == [(s, d) for s in ("None", "empty", "late", "s") for d in range(1, 366)]
+    found = {(r.store, r.day): r.value for r in got if r.value is not None}
+    # day 12 lies at 11.84 and day 73 at 72 exactly; day 74 lies at 72.99
+    assert found == {("s", 12): pytest.approx(2 + 2 * (12 * 360 / 365 - 11)), ("s", 73): 5.0,
+                     ("s", 74): pytest.approx(5 + 2 * (74 * 360 / 365 - 72)), ("s", 365): 9.0}
+
+
+def test_the_longer_year_is_made_after_the_last_shuffle(spark):
+    days = spark.createDataFrame([("s", 1, 1.0)], "store string, day360 int, value double")
+    plan = calendar_360_to_365(days, ("store",))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.rindex("Generate") < plan.index("Exchange")
