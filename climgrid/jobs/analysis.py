@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,15 +35,40 @@ def month_start(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
+def monthly_sums(fields: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Sums ``total`` of the values of a cell and month and their number ``n``, in one or more rows.
+
+    Only files with several time steps in a month are added up here.  In other files nearly
+    every row is a month of its own, so adding them up would hold all cells of a file part in
+    memory and shuffle them once more.
+    """
+    month = month_start(F.col("time")).alias("month")
+    steps = fields.select("file_id", "time").distinct()
+    finer = small(steps.groupBy("file_id", month).count().where("count > 1").select("file_id").distinct())
+    added = fields.join(finer, "file_id", "left_semi").groupBy(*CELL, month).agg(
+        F.sum("value").alias("total"), F.count("value").alias("n"))
+    # adding 0.0 turns -0.0 into 0.0, as grouping does
+    place = [(F.col(c) + 0.0).alias(c) for c in ("level", "lat", "lon")]
+    single = fields.join(finer, "file_id", "left_anti").select(
+        "product", "var_name", *place, month, F.col("value").alias("total"), F.col("value").isNotNull().cast("long").alias("n"))
+    return single.unionByName(added)
+
+
 def monthly_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean of every cell and its departure from the cell's normal for that month of the year.
 
     The normal is the mean of the cell's monthly values over all years, ``n_years`` their
     number.  A month whose values are all missing has neither value nor anomaly.
     """
-    fields = downloaded_fields(Inputs(spark, root), F.col("zstore").isNull())
-    monthly = fields.groupBy(*CELL, month_start(F.col("time")).alias("month")).agg(F.avg("value").alias("value"))
-    season = Window.partitionBy(*CELL, F.month("month"))
+    inp = Inputs(spark, root)
+    sums = monthly_sums(downloaded_fields(inp, F.col("zstore").isNull()), inp.small).withColumn("season", F.month("month"))
+    # sums of a month that come from several files or repeated rows meet in the window that also gives the normals
+    season = Window.partitionBy(*CELL, "season")
+    months = season.orderBy("month")
+    month = months.rangeBetween(Window.currentRow, Window.currentRow)
+    monthly = sums.select(
+        *CELL, "season", "month", F.try_divide(F.sum("total").over(month), F.sum("n").over(month)).alias("value"),
+        F.lag("month").over(months).alias("before")).where("before is distinct from month")
     return monthly.select(
         *CELL, "month", "value", F.avg("value").over(season).alias("normal"),
         F.count("value").over(season).alias("n_years"),

@@ -12,16 +12,18 @@ CELLS = ("file_id long, var_name string, t_index int, time_offset double, level_
          "y int, x int, lat double, lon double, raw double")
 
 
+def file(i, path, product, listed):
+    return (i, path, product, "sst", ["time", "lat", "lon"], "days since 2001-01-01", "standard",
+            None, None, -9.0, None, datetime.datetime(2024, 1, listed))
+
+
+def cell(i, offset, lon, raw, lat=0.5):
+    return (i, "sst", 0, float(offset), None, None, 0, 0, lat, lon, raw)
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """Two products, of which one was delivered twice; days count from 1 January 2001."""
-    def file(i, path, product, listed):
-        return (i, path, product, "sst", ["time", "lat", "lon"], "days since 2001-01-01", "standard",
-                None, None, -9.0, None, datetime.datetime(2024, 1, listed))
-
-    def cell(i, offset, lon, raw, lat=0.5):
-        return (i, "sst", 0, float(offset), None, None, 0, 0, lat, lon, raw)
-
     root = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame([file(1, "a.nc", "cobe2", 2), file(2, "a.nc", "cobe2", 1), file(3, "b.nc", "hadisst", 1)],
                           FILES).write.parquet(f"{root}/files.parquet")
@@ -40,6 +42,25 @@ def test_monthly_anomalies(spark, tables):
         (2002, 1, 16.0, 14.0, 2.0, 2)]
 
 
+def test_files_of_any_time_step_share_a_month(spark, tmp_path):
+    # of product a, file 1 has daily and file 2 monthly steps, with a row that comes twice; -0.0 and 0.0 are one latitude
+    spark.createDataFrame([file(1, "a.nc", "a", 1), file(2, "b.nc", "a", 1)], FILES).write.parquet(f"{tmp_path}/files.parquet")
+    spark.createDataFrame([
+        cell(1, 0, 5.0, 1.0, 0.0), cell(1, 1, 5.0, 2.0, 0.0), cell(1, 2, 5.0, -9.0, 0.0),
+        cell(2, 10, 5.0, 6.0, -0.0), cell(2, 10, 5.0, 6.0, -0.0), cell(2, 375, 5.0, 4.75, -0.0), cell(2, 40, 5.0, -9.0, -0.0),
+    ], CELLS).write.parquet(f"{tmp_path}/grid_values.parquet")
+    found = analysis.monthly_anomalies(spark, str(tmp_path))
+    assert [(str(r.lat), r.month.year, r.month.month, r.value, r.normal, r.anomaly, r.n_years) for r in found.orderBy("month").collect()] == [
+        ("0.0", 2001, 1, 3.75, 4.25, -0.5, 2), ("0.0", 2001, 2, None, None, None, 0), ("0.0", 2002, 1, 4.75, 4.25, 0.5, 2)]
+
+
+def test_cells_of_monthly_files_are_shuffled_once(spark, tables):
+    plan = analysis.monthly_anomalies(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    window, monthly_files = plan.split("LeftAnti")[0].split("Union")
+    assert window.count("Exchange") == 1
+    assert "Exchange" not in monthly_files and "Aggregate" not in monthly_files
+
+
 def test_products_meet_in_boxes_and_months(spark, tables):
     row, = analysis.compare_sst_products(spark, tables).collect()
     # common months: 12 and 11, 20 and 21, 16 and 13
